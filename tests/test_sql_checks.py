@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricecast.plans import currency, prices, weather
+from pricecast.plans import analysis, currency, prices, weather
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -40,6 +40,13 @@ CASES = {
     "station_report_counts": (weather.station_report_counts, weather.STATION_REPORT_COUNTS_SQL),
 }
 
+CASES.update({
+    "acf_vectors": (analysis.acf_vectors, analysis.ACF_VECTORS_SQL),
+    "stored_orders_attach": (analysis.stored_orders_attach, analysis.STORED_ORDERS_ATTACH_SQL),
+    "criteria_compare": (analysis.criteria_compare, analysis.CRITERIA_COMPARE_SQL),
+})
+
+
 
 def run_case(spark, data_dir, name):
     fn, sql = CASES[name]
@@ -57,3 +64,4 @@ def test_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_smallest_tables(spark, small_dir, name):
     run_case(spark, small_dir, name)
+
