@@ -65,7 +65,7 @@ def union_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "region", "product", "ymd", "type_price", "price", F.col("fetched_at").alias("_ts"),
         F.lit(0).alias("_prio"), F.lit("grid").alias("source"))
     sheet = ingest_price_sheet(spark, data_dir).select(
-        "region", "product", "ymd", "type_price", "price", F.lit(None).cast("timestamp_ntz").alias("_ts"),
+        "region", "product", "ymd", "type_price", "price", F.lit(None).cast("timestamp").alias("_ts"),
         F.lit(0).alias("_prio"), F.lit("sheet").alias("source"))
     allp = hist.unionByName(grid).unionByName(sheet)
     g = allp.groupBy("region", "product", "ymd", "type_price").agg(

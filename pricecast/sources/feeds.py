@@ -98,7 +98,7 @@ def fx_doc_rates(fx_docs: DataFrame) -> DataFrame:
     v = x.select("doc_id", "fetched_at", "quoted", F.explode("x.Valute").alias("v"))
     return v.select(
         F.trim("v.NumCode").alias("num_code"), F.trim("v.CharCode").alias("char_code"),
-        F.col("quoted").cast("timestamp_ntz").alias("date_calendar"),
+        F.col("quoted").cast("timestamp").alias("date_calendar"),
         decimal_text("v.Value").alias("value_val"),
         F.trim("v.Nominal").try_cast("int").alias("nominal"), "doc_id", "fetched_at")
 
@@ -126,7 +126,7 @@ def merged_rates(fx_docs: DataFrame, fx_rates: DataFrame) -> DataFrame:
         F.trim("num_code").alias("num_code"), F.trim("char_code").alias("char_code"),
         "date_calendar", "value_val", "nominal",
         F.when(F.col("value_val").isNotNull(), 1).otherwise(0).alias("_prio"),
-        F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("bigint").alias("doc_id"))
+        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("bigint").alias("doc_id"))
     allr = docs.unionByName(landed)
     g = allr.groupBy("char_code", "date_calendar").agg(F.max_by(
         F.struct("num_code", "value_val", "nominal"),
@@ -175,7 +175,7 @@ def _page_rows(pages: DataFrame) -> DataFrame:
     ddmm = F.split(F.trim(F.get(tc, 1)), r"\.")
     day, month = F.get(ddmm, 0).try_cast("int"), F.get(ddmm, 1).try_cast("int")
     year = F.substring("period", 1, 4).try_cast("int")
-    utc = F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0))
+    utc = F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0)).cast("timestamp")
     vals = [point_decimal(F.get(F.col("data_cells"), i)).alias(name) for name, i in WEATHER_CELLS.items()]
     return pr.select("page_id", "station_id", "pos", "time_cells", "data_cells", utc.alias("utc"), *vals)
 

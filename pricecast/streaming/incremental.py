@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pricecast.functions.text import clean_name
 from pricecast.session import new_run_dir, path_exists
 from pricecast.sinks.tables import upsert
+from pricecast.sources.tables import as_utc_timestamps
 
 SENSOR_CODE = 999.9
 
@@ -24,7 +25,7 @@ def landed_stream(spark: SparkSession, data_dir: str, table: str, max_files: int
          .option("latestFirst", "false"))
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(data_dir)
+    return as_utc_timestamps(r.parquet(data_dir))
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:
@@ -101,7 +102,7 @@ def price_history_incremental(spark: SparkSession, data_dir: str, out_dir: str |
     _run(landed_stream(spark, data_dir, "price_obs", max_files), fold, f"{out}/checkpoint")
     if not path_exists(spark, hist):
         return spark.createDataFrame(
-            [], "region string, product string, ymd date, type_price string, price double, loaded_at timestamp_ntz")
+            [], "region string, product string, ymd date, type_price string, price double, loaded_at timestamp")
     h = spark.read.parquet(hist)
     return h.select("region", "product", F.col("ymd").cast("date").alias("ymd"), "type_price",
                     F.when(F.col("price") != 0, F.col("price")).alias("price"), "loaded_at")

@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricecast.plans import analysis, currency, prices, weather
+from pricecast.plans import analysis, currency, evaluation, prices, weather
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -44,10 +44,10 @@ CASES.update({
     "acf_vectors": (analysis.acf_vectors, analysis.ACF_VECTORS_SQL),
     "stored_orders_attach": (analysis.stored_orders_attach, analysis.STORED_ORDERS_ATTACH_SQL),
     "criteria_compare": (analysis.criteria_compare, analysis.CRITERIA_COMPARE_SQL),
+    "evaluation_table": (evaluation.evaluation_table, evaluation.EVALUATION_TABLE_SQL),
 })
 
 
-
 def run_case(spark, data_dir, name):
     fn, sql = CASES[name]
     got = fn(spark, data_dir).toPandas()
