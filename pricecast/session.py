@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "pricecast",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """SparkSession with the settings the jobs assume (UTC, AQE, Arrow)."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """SparkSession with the settings the jobs assume (UTC, AQE, Arrow).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir``, the shared folder that
+    checkpoints and intermediate tables go to; on a cluster it must be a
+    folder every executor can reach.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -21,6 +26,8 @@ def build_session(master: str | None = None, app: str = "pricecast",
           .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        b = b.config("spark.checkpoint.dir", checkpoint_dir)
     spark = b.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -34,12 +41,11 @@ def work_dir(spark: SparkSession) -> str:
     setting is required, because a machine-local folder is not shared.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         path = tempfile.mkdtemp(prefix="pricecast-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
