@@ -7,12 +7,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from pricecast.operators.partitioning import spread_groups
 from pricecast.functions import metrics as M
 from pricecast.operators import calendar as cal
 from pricecast.operators import cleaning, currency, features, panel, weather
 from pricecast.operators.boosting import SeriesBooster, fill_missing
 from pricecast.operators.panel import TreeSettings
 from pricecast.plans.analysis import detrended_rows
+from pricecast.session import materialize
 from pricecast.sources.tables import read_table
 
 S = ["region", "product", "type_price"]
@@ -43,7 +45,9 @@ def _inputs(spark, data_dir, st: TreeSettings, scenario_fx: int | None = None,
         idx = weather.season_index(daily)
         wtab = panel.region_month_weather(cleaning.clean_stations(read_table(spark, data_dir, "stations")), idx)
     profile = panel.month_profile_table(frame)
-    return frame, rates, wtab, profile
+    # Every training, CV and forecast step joins these tables again; cut their
+    # lineage once so the weather and rate pipelines are not recomputed per step.
+    return tuple(None if t is None else materialize(t) for t in (frame, rates, wtab, profile))
 
 
 def cli_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +162,7 @@ SETTING_GRID_NO_FX = {"lag": [3, 5, 7, 9], "lag_s": [0, 12], "AvPr": [2, 4, 6]}
 
 
 def feature_setting_search(spark: SparkSession, data_dir: str, h: int = 12, depth: int = 7,
-                           rounds: int = 10, eta: float = 0.3) -> DataFrame:
+                           rounds: int = 10, eta: float = 0.3, chunks: int = 8) -> DataFrame:
     """Best lag / rate-lag / seasonal-lag / rolling-window setting per series, with and without rates.
 
     A superset feature table is built once in Spark; each series then tries
@@ -200,34 +204,44 @@ def feature_setting_search(spark: SparkSession, data_dir: str, h: int = 12, dept
                 cols += [f"mean_v{s['AvPrVal']}", f"median_v{s['AvPrVal']}"]
         return cols
 
-    out_cols = ["region", "product", "type_price", "variant", "lag", "lag_v", "lag_s", "AvPr", "AvPrVal",
-                "mape", "settings_tried"]
+    out_cols = ["region", "product", "type_price", "variant", "setting", "lag", "lag_v", "lag_s", "AvPr",
+                "AvPrVal", "mape", "settings_tried"]
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ymd")
         if len(pdf) <= h + 2:
             return pd.DataFrame(columns=out_cols)
+        chunk = int(pdf["chunk"].iloc[0])
         tr, te = pdf.iloc[:-h], pdf.iloc[-h:]
+        a = te["target"].to_numpy(float)
         best: dict = {}
-        for variant, s in settings:
+        for idx in range(chunk, len(settings), chunks):
+            variant, s = settings[idx]
             cols = columns(variant, s)
             m = SeriesBooster(depth, rounds, eta).fit(fill_missing(tr[cols].to_numpy(float)), tr["target"].to_numpy(float))
             p = m.predict(fill_missing(te[cols].to_numpy(float)))
-            a = te["target"].to_numpy(float)
             err = float(np.mean(np.abs((a - p) / (a + 0.01))) * 100.0)
             cur = best.get(variant)
             if cur is None or err < cur[0]:
-                best[variant] = (err, s, cur[2] + 1 if cur else 1)
+                best[variant] = (err, idx, s, cur[3] + 1 if cur else 1)
             else:
-                best[variant] = (cur[0], cur[1], cur[2] + 1)
+                best[variant] = (cur[0], cur[1], cur[2], cur[3] + 1)
         first = pdf.iloc[0]
         return pd.DataFrame([{"region": first["region"], "product": first["product"],
-                              "type_price": first["type_price"], "variant": v, **{k: int(s.get(k, 0)) for k in
-                              ("lag", "lag_v", "lag_s", "AvPr", "AvPrVal")}, "mape": e, "settings_tried": n}
-                             for v, (e, s, n) in best.items()])
-
-    return table.groupBy(*S).applyInPandas(
-        search, "region string, product string, type_price string, variant string, lag int, lag_v int, "
-                "lag_s int, AvPr int, AvPrVal int, mape double, settings_tried int")
-
-
+                              "type_price": first["type_price"], "variant": v, "setting": i,
+                              **{k: int(s.get(k, 0)) for k in ("lag", "lag_v", "lag_s", "AvPr", "AvPrVal")},
+                              "mape": e, "settings_tried": n}
+                             for v, (e, i, s, n) in best.items()], columns=out_cols)
+
+    # Each series is copied once per settings chunk, so one series' search
+    # spreads over ``chunks`` tasks; the best setting is then chosen per series
+    # and variant by a Spark aggregate (least error, then lowest setting index).
+    fanned = table.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    part = spread_groups(fanned, [*S, "chunk"]).groupBy(*S, "chunk").applyInPandas(
+        search, "region string, product string, type_price string, variant string, setting int, lag int, "
+                "lag_v int, lag_s int, AvPr int, AvPrVal int, mape double, settings_tried int")
+    best = part.groupBy(*S, "variant").agg(
+        F.min(F.struct("mape", "setting", "lag", "lag_v", "lag_s", "AvPr", "AvPrVal")).alias("b"),
+        F.sum("settings_tried").cast("int").alias("settings_tried"))
+    return best.select(*S, "variant", *[F.col(f"b.{c}").alias(c) for c in
+                                        ("lag", "lag_v", "lag_s", "AvPr", "AvPrVal", "mape")], "settings_tried")
