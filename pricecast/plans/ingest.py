@@ -96,3 +96,38 @@ def merge_rates(spark: SparkSession, rows: DataFrame, path: str) -> None:
 def append_weather(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Add parsed observations keyed by station and time; a re-run replaces, never duplicates."""
     upsert(spark, rows, path, ["station_id", "utc"], ["t"], ["station_id"])
+
+
+# Reference SQL (DuckDB): requests whose answer is not a quote for the requested day.
+INVALID_FX_REQUESTS_SQL = r"""
+WITH f AS (
+  SELECT doc_id, requested, CAST(try_strptime(requested, '%d/%m/%Y') AS DATE) AS req,
+         regexp_matches(body, '<ValCurs[\s>]') AS is_quote,
+         CAST(try_strptime(regexp_extract(body, '<ValCurs[^>]*\sDate="([^"]*)"', 1), '%d.%m.%Y') AS DATE)
+           AS quoted
+  FROM fx_docs)
+SELECT doc_id, requested,
+       CASE WHEN req IS NULL THEN 'no_such_date' WHEN NOT is_quote THEN 'error' ELSE 'other_date' END AS reason,
+       quoted
+FROM f WHERE req IS NULL OR NOT is_quote OR quoted IS DISTINCT FROM req
+"""
+
+# Reference SQL (DuckDB): the weekly grain sheet as long rows of its four products
+# (price_1 .. price_4 hold wheat class 4, food rye, wheat class 3 and feed maize, per tonne).
+INGEST_PRICE_SHEET_SQL = r"""
+WITH s AS (
+  SELECT regexp_replace(replace(region, chr(160), ' '), '^\s+|\s+$', '', 'g') AS r0,
+         price_1, price_2, price_3, price_4, CAST(ymd AS DATE) AS ymd
+  FROM price_sheet),
+names AS (SELECT upper(r0) AS u, coalesce(min(CASE WHEN r0 <> upper(r0) THEN r0 END), min(r0)) AS canon
+          FROM s GROUP BY upper(r0)),
+long AS (
+  SELECT r0, ymd, 'Wheat, class 4, 1 t' AS product, price_1 AS price FROM s UNION ALL
+  SELECT r0, ymd, 'Rye, food grade, 1 t', price_2 FROM s UNION ALL
+  SELECT r0, ymd, 'Wheat, class 3, 1 t', price_3 FROM s UNION ALL
+  SELECT r0, ymd, 'Maize, feed grade, 1 t', price_4 FROM s)
+SELECT n.canon AS region, l.product, l.ymd, max(l.price) AS price, 'smpb' AS type_price
+FROM long l JOIN names n ON upper(l.r0) = n.u
+WHERE l.price IS NOT NULL AND l.price <> 0 AND l.ymd IS NOT NULL
+GROUP BY n.canon, l.product, l.ymd
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricecast.operators import cleaning, weather
+from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
 from pricecast.sources.tables import read_table
 
 S = ["region", "product", "type_price"]
@@ -138,3 +139,14 @@ FROM weather_obs w LEFT JOIN (SELECT DISTINCT station_id FROM stations) k ON w.s
 GROUP BY w.station_id, date_trunc('month', w.utc)
 """
 
+
+# Reference SQL (DuckDB): observed prices with the season sums of every station of their region.
+PRICE_WEATHER_ATTACH_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + ", " + CLEAN_WEATHER_CTE + _SEASON + r"""
+, st AS (SELECT station_id,
+                min(regexp_replace(replace(region, chr(160), ' '), '^\s+|\s+$', '', 'g')) AS region
+         FROM stations GROUP BY station_id),
+sr AS (SELECT * FROM st WHERE region IS NOT NULL)
+SELECT o.region, o.product, o.type_price, o.ymd, sr.station_id, o.price, si.cum_t, si.cum_r
+FROM obs o LEFT JOIN sr ON o.region = sr.region
+LEFT JOIN si ON si.station_id = sr.station_id AND si.ymd = o.ymd
+"""

@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricecast.plans import analysis, currency, evaluation, prices, weather
+from pricecast.plans import analysis, currency, evaluation, ingest, prices, weather
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -45,6 +45,9 @@ CASES.update({
     "stored_orders_attach": (analysis.stored_orders_attach, analysis.STORED_ORDERS_ATTACH_SQL),
     "criteria_compare": (analysis.criteria_compare, analysis.CRITERIA_COMPARE_SQL),
     "evaluation_table": (evaluation.evaluation_table, evaluation.EVALUATION_TABLE_SQL),
+    "price_weather_attach": (weather.price_weather_attach, weather.PRICE_WEATHER_ATTACH_SQL),
+    "invalid_fx_requests": (ingest.invalid_fx_requests, ingest.INVALID_FX_REQUESTS_SQL),
+    "ingest_price_sheet": (ingest.ingest_price_sheet, ingest.INGEST_PRICE_SHEET_SQL),
 })
 
 
