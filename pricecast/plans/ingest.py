@@ -131,3 +131,32 @@ FROM long l JOIN names n ON upper(l.r0) = n.u
 WHERE l.price IS NOT NULL AND l.price <> 0 AND l.ymd IS NOT NULL
 GROUP BY n.canon, l.product, l.ymd
 """
+
+# Reference SQL (DuckDB): long monthly prices of the statistics-feed grid documents.
+INGEST_GRID_DOCS_SQL = r"""
+WITH j AS (
+  SELECT doc_id, layout, fetched_at,
+         unnest(from_json(body, '{"results":["MAP(VARCHAR, VARCHAR)"]}').results) AS o
+  FROM price_grid_docs),
+c AS (
+  SELECT doc_id, fetched_at,
+         regexp_replace(replace(o['dim11001'], chr(160), ' '), '^\s+|\s+$', '', 'g') AS region,
+         regexp_replace(replace(CASE layout WHEN 'a' THEN o['dim11002'] WHEN 'b' THEN o['dim11003'] END,
+                                chr(160), ' '), '^\s+|\s+$', '', 'g') AS product,
+         unnest(map_entries(o)) AS e
+  FROM j),
+p AS (
+  SELECT doc_id, fetched_at, region, product,
+         CAST(regexp_extract(e.key, '^dim(\d{4})_(\d+)$', 1) AS INTEGER) AS yr,
+         TRY_CAST(regexp_extract(e.key, '^dim(\d{4})_(\d+)$', 2) AS BIGINT) AS code,
+         replace(regexp_replace(replace(e.value, chr(160), ''), '\s', '', 'g'), ',', '.') AS num
+  FROM c WHERE regexp_matches(e.key, '^dim(\d{4})_(\d+)$')),
+v AS (
+  SELECT p.doc_id, p.fetched_at, p.region, p.product, make_date(p.yr, pc.month, 1) AS ymd,
+         CAST(p.num AS DOUBLE) AS price
+  FROM p JOIN period_codes pc ON pc.period_code = p.code
+  WHERE regexp_matches(p.num, '^[-+]?(\d+\.?\d*|\.\d+)$') AND p.region IS NOT NULL AND p.product IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY region, product, ymd ORDER BY fetched_at DESC, doc_id DESC) AS rn
+      FROM v)
+SELECT region, product, ymd, price, 'rosstat' AS type_price, fetched_at FROM r WHERE rn = 1
+"""

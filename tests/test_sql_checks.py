@@ -48,6 +48,7 @@ CASES.update({
     "price_weather_attach": (weather.price_weather_attach, weather.PRICE_WEATHER_ATTACH_SQL),
     "invalid_fx_requests": (ingest.invalid_fx_requests, ingest.INVALID_FX_REQUESTS_SQL),
     "ingest_price_sheet": (ingest.ingest_price_sheet, ingest.INGEST_PRICE_SHEET_SQL),
+    "ingest_grid_docs": (ingest.ingest_grid_docs, ingest.INGEST_GRID_DOCS_SQL),
 })
 
 
