@@ -99,6 +99,7 @@ def scenario_future(daily: DataFrame, climatology: DataFrame, percents: DataFram
         start, F.date_sub(F.add_months(start, months), 1))).alias("ymd"))
     days = days.withColumn("doy", F.dayofyear("ymd")).withColumn("season", season_of_month(F.month("ymd")))
     out = (days.join(climatology.select("station_id", "doy", "t_norm", "r_norm"), ["station_id", "doy"], "left")
+           # one scenario's percents: at most one row per season (four)
            .join(F.broadcast(percents), "season", "left"))
     return out.select("station_id", "ymd",
                       (F.col("t_norm") * F.col("t_pct") / 100.0).alias("t_mean"),

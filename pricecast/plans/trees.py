@@ -173,6 +173,7 @@ def feature_setting_search(spark: SparkSession, data_dir: str, h: int = 12, dept
     st = TreeSettings(trend=2)
     frame = panel.eligible(panel.history_frame(price_obs, st))
     rates = currency.monthly_median(read_table(spark, data_dir, "fx_rates"))
+    # one USD rate per calendar month: bounded by the span of the calendar, not by the data volume
     f = frame.join(F.broadcast(rates.select("ymd", F.col("value_val").alias("ValueVal"))), "ymd", "left")
     w = Window.partitionBy(*S).orderBy("ymd")
     obs_price = F.when(F.col("target").isNotNull(), F.col("price"))
