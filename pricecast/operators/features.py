@@ -114,8 +114,8 @@ def attach_month_profile(y_rows: DataFrame, value: str = "y") -> DataFrame:
         F.min("_ex").over(wm).alias(f"min_{value}"))
 
 
-def yearly_stats(observed: DataFrame, holdout: int = 12) -> DataFrame:
-    """Statistics of each training year Y, labelled year Y+1 (the year they can feed).
+def yearly_stats(observed: DataFrame, holdout: int = 12, years_back: int = 1) -> DataFrame:
+    """Statistics of each training year Y, labelled year Y + ``years_back`` (the year they can feed).
 
     The last ``holdout`` calendar months of a series are not used. Standard
     deviation and variance are population statistics.
@@ -124,7 +124,7 @@ def yearly_stats(observed: DataFrame, holdout: int = 12) -> DataFrame:
     train = (observed.withColumn("_last", last)
              .where(F.col("ymd") <= F.add_months("_last", -holdout)))
     p = F.col("price")
-    return train.groupBy(*SERIES, (F.year("ymd") + 1).alias("year")).agg(
+    return train.groupBy(*SERIES, (F.year("ymd") + years_back).alias("year")).agg(
         F.sum(p).alias("sum"), F.median(p).alias("median"), F.avg(p).alias("mean"),
         F.count(p).alias("length"), F.stddev_pop(p).alias("std"),
         F.var_pop(p).alias("variance"), F.max(p).alias("max"), F.min(p).alias("min"),

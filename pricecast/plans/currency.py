@@ -19,12 +19,20 @@ def fx_monthly_median(spark: SparkSession, data_dir: str, code: str = "USD") ->
     return currency.monthly_median(read_table(spark, data_dir, "fx_rates"), code).select("ymd", "value_val", "days")
 
 
-def price_fx_join(spark: SparkSession, data_dir: str, code: str = "USD") -> DataFrame:
-    """Every observed price month with the monthly median rate and the first-day quote."""
+def price_fx_join(spark: SparkSession, data_dir: str, code: str = "USD", how: str = "left") -> DataFrame:
+    """Every observed price month with the monthly median rate and the first-day quote.
+
+    ``how='left'`` keeps months without a rate; ``how='inner'`` keeps only the
+    months whose first day has a quote (the exact-date join).
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
     fx = read_table(spark, data_dir, "fx_rates")
     prices = cleaning.observed_prices(read_table(spark, data_dir, "price_obs"))
     out = currency.join_monthly_rate(prices, currency.monthly_median(fx, code),
                                      currency.first_day_rates(fx, code))
+    if how == "inner":
+        out = out.where(F.col("first_day_rate").isNotNull())
     return out.select(*S, "ymd", "price", "value_val", "first_day_rate")
 
 

@@ -74,6 +74,11 @@ def union_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("w.source").alias("source"))
 
 
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list-item link of every landed web page, as the station list is scraped from index pages."""
+    return feeds.link_list(read_table(spark, data_dir, "pages"))
+
+
 def write_price_table(df: DataFrame, path: str) -> None:
     """Write the combined price table partitioned by source feed (a rerun replaces it)."""
     write_table(df, path, ["type_price"])
@@ -160,3 +165,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY region, product, ymd ORDER BY fe
       FROM v)
 SELECT region, product, ymd, price, 'rosstat' AS type_price, fetched_at FROM r WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): list-item links of every page in page order.
+PAGE_LINKS_SQL = r"""
+WITH p AS (
+  SELECT page_id,
+         regexp_extract_all(html, '(?s)<li[^>]*>\s*<a[^>]*href="([^"]*)"[^>]*>(.*?)</a>', 1) AS h,
+         regexp_extract_all(html, '(?s)<li[^>]*>\s*<a[^>]*href="([^"]*)"[^>]*>(.*?)</a>', 2) AS t
+  FROM pages)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, h[i] AS href,
+       trim(regexp_replace(regexp_replace(t[i], '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g')) AS text
+FROM p, LATERAL (SELECT unnest(generate_series(1, len(h))) AS i) g
+"""

@@ -118,9 +118,12 @@ def month_profile_attach(spark: SparkSession, data_dir: str, lmbda: float = 0.5)
     return features.attach_month_profile(y)
 
 
-def yearly_stats(spark: SparkSession, data_dir: str, h: int = 12) -> DataFrame:
-    """Per series and training year: sum, median, mean, length, std, variance, max, min, rms (as year+1)."""
-    return features.yearly_stats(_observed(spark, data_dir), h)
+def yearly_stats(spark: SparkSession, data_dir: str, h: int = 12, years_back: int = 1) -> DataFrame:
+    """Per series and training year: sum, median, mean, length, std, variance, max, min, rms.
+
+    Each year's statistics are labelled with the year ``years_back`` later, the year they feed.
+    """
+    return features.yearly_stats(_observed(spark, data_dir), h, years_back)
 
 
 def differenced_series(spark: SparkSession, data_dir: str, d: int = 1, D: int = 0, s: int = 12,

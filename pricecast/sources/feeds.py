@@ -212,6 +212,23 @@ def weather_cell_report(pages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bad"), F.max("unpaired").alias("unpaired")))
 
 
+LINK_ITEM = r'(?s)<li[^>]*>\s*<a[^>]*href="([^"]*)"[^>]*>(.*?)</a>'
+
+
+def link_list(pages: DataFrame, item_pattern: str = LINK_ITEM) -> DataFrame:
+    """Links of the list items of every page: (page_id, pos, href, text), in page order.
+
+    Archive index pages list their stations this way (href = station path,
+    text = place name). Each page is parsed on its own, so this is a narrow
+    map over the page table with no shuffle.
+    """
+    p = pages.select("page_id", F.regexp_extract_all("html", F.lit(item_pattern), 1).alias("_h"),
+                     F.regexp_extract_all("html", F.lit(item_pattern), 2).alias("_t"))
+    z = p.select("page_id", F.posexplode(F.arrays_zip(F.col("_h").alias("h"), F.col("_t").alias("t")))
+                 .alias("pos", "z"))
+    return z.select("page_id", "pos", F.col("z.h").alias("href"), strip_tags("z.t").alias("text"))
+
+
 # Products of the four price columns of the grain spreadsheet, in column order.
 SHEET_PRODUCTS = {
     "price_1": "Wheat, class 4, 1 t",

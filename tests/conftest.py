@@ -13,7 +13,7 @@ from pricecast.session import build_session
 
 TABLES = ["price_obs", "price_grid_docs", "price_sheet", "period_codes", "fx_rates", "fx_docs",
           "stations", "weather_obs", "weather_pages", "sarima_orders", "fx_scenarios",
-          "weather_scenarios"]
+          "weather_scenarios", "pages"]
 
 
 def data_root() -> str:

@@ -49,6 +49,7 @@ CASES.update({
     "invalid_fx_requests": (ingest.invalid_fx_requests, ingest.INVALID_FX_REQUESTS_SQL),
     "ingest_price_sheet": (ingest.ingest_price_sheet, ingest.INGEST_PRICE_SHEET_SQL),
     "ingest_grid_docs": (ingest.ingest_grid_docs, ingest.INGEST_GRID_DOCS_SQL),
+    "page_links": (ingest.page_links, ingest.PAGE_LINKS_SQL),
 })
 
 
