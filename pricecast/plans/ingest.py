@@ -177,3 +177,36 @@ SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, h[i] AS href,
        trim(regexp_replace(regexp_replace(t[i], '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g')) AS text
 FROM p, LATERAL (SELECT unnest(generate_series(1, len(h))) AS i) g
 """
+
+# Reference SQL (DuckDB): rates of the valid XML documents merged with the landed rates; a document
+# beats a landed value (later fetched_at, then larger doc_id), a landed null loses to any value.
+INGEST_FX_DOCS_SQL = r"""
+WITH d AS (
+  SELECT doc_id, fetched_at, CAST(try_strptime(requested, '%d/%m/%Y') AS DATE) AS req,
+         regexp_matches(body, '<ValCurs[\s>]') AS is_quote,
+         CAST(try_strptime(regexp_extract(body, '<ValCurs[^>]*\sDate="([^"]*)"', 1), '%d.%m.%Y') AS TIMESTAMP)
+           AS dc,
+         regexp_extract_all(body, '(?s)<Valute[^>]*>(.*?)</Valute>', 1) AS vs
+  FROM fx_docs),
+v AS (SELECT doc_id, fetched_at, dc, unnest(vs) AS x FROM d WHERE req IS NOT NULL AND is_quote),
+p AS (
+  SELECT trim(regexp_extract(x, '<NumCode>(.*?)</NumCode>', 1)) AS num_code,
+         trim(regexp_extract(x, '<CharCode>(.*?)</CharCode>', 1)) AS char_code, dc AS date_calendar,
+         replace(regexp_replace(replace(regexp_extract(x, '<Value>(.*?)</Value>', 1), chr(160), ''), '\s', '', 'g'),
+                 ',', '.') AS num,
+         TRY_CAST(trim(regexp_extract(x, '<Nominal>(.*?)</Nominal>', 1)) AS INTEGER) AS nominal,
+         fetched_at, doc_id
+  FROM v),
+a AS (
+  SELECT num_code, char_code, date_calendar,
+         CASE WHEN regexp_matches(num, '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(num AS DOUBLE) END AS value_val,
+         nominal, 2 AS prio, fetched_at, doc_id FROM p
+  UNION ALL
+  SELECT trim(num_code), trim(char_code), date_calendar, value_val, nominal,
+         CASE WHEN value_val IS NOT NULL THEN 1 ELSE 0 END, NULL, NULL FROM fx_rates),
+r AS (SELECT *, row_number() OVER (PARTITION BY char_code, date_calendar
+                                   ORDER BY prio DESC, fetched_at DESC NULLS LAST, doc_id DESC NULLS LAST,
+                                            value_val DESC NULLS LAST, num_code DESC, nominal DESC) AS rn
+      FROM a)
+SELECT num_code, char_code, date_calendar, value_val, nominal FROM r WHERE rn = 1
+"""

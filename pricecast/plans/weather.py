@@ -150,3 +150,22 @@ SELECT o.region, o.product, o.type_price, o.ymd, sr.station_id, o.price, si.cum_
 FROM obs o LEFT JOIN sr ON o.region = sr.region
 LEFT JOIN si ON si.station_id = sr.station_id AND si.ymd = o.ymd
 """
+
+# Reference SQL (DuckDB): twelve months of synthetic days per station from day-of-year normals
+# scaled by scenario 1's percents (winter Dec-Feb, spring Mar-May, summer Jun-Aug, autumn Sep-Nov).
+WEATHER_SCENARIO_FUTURE_SQL = "WITH " + CLEAN_WEATHER_CTE + """
+, clim AS (SELECT station_id, dayofyear(ymd) AS doy, avg(t_mean) AS t_norm, avg(r_mean) AS r_norm
+           FROM daily GROUP BY station_id, dayofyear(ymd)),
+lastd AS (SELECT station_id, max(ymd) + INTERVAL 1 DAY AS s FROM daily GROUP BY station_id),
+fut AS (SELECT l.station_id, CAST(g.d AS DATE) AS ymd
+        FROM lastd l, LATERAL (SELECT unnest(generate_series(l.s, l.s + INTERVAL 12 MONTH - INTERVAL 1 DAY,
+                                                             INTERVAL 1 DAY)) AS d) g),
+pct AS (SELECT season, first(t_pct) AS t_pct, first(r_pct) AS r_pct FROM weather_scenarios
+        WHERE scenario_id = 1 GROUP BY season),
+fs AS (SELECT *, CASE WHEN month(ymd) IN (12, 1, 2) THEN 'winter' WHEN month(ymd) IN (3, 4, 5) THEN 'spring'
+                      WHEN month(ymd) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season FROM fut)
+SELECT fs.station_id, fs.ymd, c.t_norm * coalesce(p.t_pct, 100) / 100 AS t_mean,
+       c.r_norm * coalesce(p.r_pct, 100) / 100 AS r_mean
+FROM fs LEFT JOIN clim c ON c.station_id = fs.station_id AND c.doy = dayofyear(fs.ymd)
+LEFT JOIN pct p ON p.season = fs.season
+"""
