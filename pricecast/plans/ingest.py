@@ -4,6 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricecast.operators import cleaning
+from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
 from pricecast.sinks.tables import upsert, write_table
 from pricecast.sources import feeds
 from pricecast.sources.tables import read_table
@@ -119,8 +120,8 @@ FROM f WHERE req IS NULL OR NOT is_quote OR quoted IS DISTINCT FROM req
 
 # Reference SQL (DuckDB): the weekly grain sheet as long rows of its four products
 # (price_1 .. price_4 hold wheat class 4, food rye, wheat class 3 and feed maize, per tonne).
-INGEST_PRICE_SHEET_SQL = r"""
-WITH s AS (
+SHEET_ROWS_CTE = r"""
+s AS (
   SELECT regexp_replace(replace(region, chr(160), ' '), '^\s+|\s+$', '', 'g') AS r0,
          price_1, price_2, price_3, price_4, CAST(ymd AS DATE) AS ymd
   FROM price_sheet),
@@ -130,16 +131,19 @@ long AS (
   SELECT r0, ymd, 'Wheat, class 4, 1 t' AS product, price_1 AS price FROM s UNION ALL
   SELECT r0, ymd, 'Rye, food grade, 1 t', price_2 FROM s UNION ALL
   SELECT r0, ymd, 'Wheat, class 3, 1 t', price_3 FROM s UNION ALL
-  SELECT r0, ymd, 'Maize, feed grade, 1 t', price_4 FROM s)
-SELECT n.canon AS region, l.product, l.ymd, max(l.price) AS price, 'smpb' AS type_price
-FROM long l JOIN names n ON upper(l.r0) = n.u
-WHERE l.price IS NOT NULL AND l.price <> 0 AND l.ymd IS NOT NULL
-GROUP BY n.canon, l.product, l.ymd
+  SELECT r0, ymd, 'Maize, feed grade, 1 t', price_4 FROM s),
+sheet AS (
+  SELECT n.canon AS region, l.product, l.ymd, max(l.price) AS price, 'smpb' AS type_price
+  FROM long l JOIN names n ON upper(l.r0) = n.u
+  WHERE l.price IS NOT NULL AND l.price <> 0 AND l.ymd IS NOT NULL
+  GROUP BY n.canon, l.product, l.ymd)
 """
 
+INGEST_PRICE_SHEET_SQL = "WITH " + SHEET_ROWS_CTE + "SELECT * FROM sheet"
+
 # Reference SQL (DuckDB): long monthly prices of the statistics-feed grid documents.
-INGEST_GRID_DOCS_SQL = r"""
-WITH j AS (
+GRID_ROWS_CTE = r"""
+j AS (
   SELECT doc_id, layout, fetched_at,
          unnest(from_json(body, '{"results":["MAP(VARCHAR, VARCHAR)"]}').results) AS o
   FROM price_grid_docs),
@@ -162,10 +166,12 @@ v AS (
   FROM p JOIN period_codes pc ON pc.period_code = p.code
   WHERE regexp_matches(p.num, '^[-+]?(\d+\.?\d*|\.\d+)$') AND p.region IS NOT NULL AND p.product IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY region, product, ymd ORDER BY fetched_at DESC, doc_id DESC) AS rn
-      FROM v)
-SELECT region, product, ymd, price, 'rosstat' AS type_price, fetched_at FROM r WHERE rn = 1
+      FROM v),
+grid AS (SELECT region, product, ymd, price, 'rosstat' AS type_price, fetched_at FROM r WHERE rn = 1)
 """
 
+INGEST_GRID_DOCS_SQL = "WITH " + GRID_ROWS_CTE + "SELECT * FROM grid"
+
 # Reference SQL (DuckDB): list-item links of every page in page order.
 PAGE_LINKS_SQL = r"""
 WITH p AS (
@@ -210,3 +216,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY char_code, date_calendar
       FROM a)
 SELECT num_code, char_code, date_calendar, value_val, nominal FROM r WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): one current price per key over the clean history, the grid documents and
+# the sheet; a grid row replaces a history row only when it was fetched after the row was landed.
+UNION_PRICE_SOURCES_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + ", " + GRID_ROWS_CTE + ", " + SHEET_ROWS_CTE + """
+, u AS (SELECT region, product, ymd, type_price, price, loaded_at AS ts, 1 AS prio, 'history' AS source
+        FROM clean WHERE price IS NOT NULL
+        UNION ALL SELECT region, product, ymd, type_price, price, fetched_at, 0, 'grid' FROM grid
+        UNION ALL SELECT region, product, ymd, type_price, price, NULL, 0, 'sheet' FROM sheet),
+ur AS (SELECT *, row_number() OVER (PARTITION BY region, product, ymd, type_price
+                                    ORDER BY ts DESC NULLS LAST, prio DESC, price DESC) AS rn FROM u)
+SELECT region, product, ymd, type_price, price, source FROM ur WHERE rn = 1
+"""

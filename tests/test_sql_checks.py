@@ -50,6 +50,7 @@ CASES.update({
     "ingest_price_sheet": (ingest.ingest_price_sheet, ingest.INGEST_PRICE_SHEET_SQL),
     "ingest_grid_docs": (ingest.ingest_grid_docs, ingest.INGEST_GRID_DOCS_SQL),
     "page_links": (ingest.page_links, ingest.PAGE_LINKS_SQL),
+    "union_price_sources": (ingest.union_price_sources, ingest.UNION_PRICE_SOURCES_SQL),
     "ingest_fx_docs": (ingest.ingest_fx_docs, ingest.INGEST_FX_DOCS_SQL),
     "weather_scenario_future": (weather.weather_scenario_future, weather.WEATHER_SCENARIO_FUTURE_SQL),
 })
