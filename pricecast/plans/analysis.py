@@ -133,3 +133,46 @@ SELECT run_id, region, product,
        count(*) AS criteria
 FROM so GROUP BY run_id, region, product
 """
+
+
+def _det3_sql(a, b, c, d, e, f, g, h, i) -> str:
+    return f"({a}*({e}*{i}-{f}*{h}) - {b}*({d}*{i}-{f}*{g}) + {c}*({d}*{h}-{e}*{g}))"
+
+
+# Reference SQL (DuckDB): quadratic trend of the Box-Cox price (lambda 0.5) against the day ordinal,
+# solved by Cramer's rule on time centred on the series mean and scaled to years.
+DETRENDED_CTE = r"""
+, dr AS (SELECT region, product, type_price, ymd, zero,
+                CASE WHEN price >= 0 THEN (pow(price, 0.5) - 1) / 0.5 END AS y,
+                CAST(date_diff('day', DATE '0001-01-01', ymd) + 1 AS DOUBLE) AS x
+         FROM clean WHERE price IS NOT NULL OR zero),
+dc AS (SELECT *, (x - avg(CASE WHEN y IS NOT NULL THEN x END)
+                        OVER (PARTITION BY region, product, type_price)) / 365.25 AS u FROM dr),
+ds AS (SELECT region, product, type_price,
+              count(y) AS s0, sum(CASE WHEN y IS NOT NULL THEN u END) AS s1,
+              sum(CASE WHEN y IS NOT NULL THEN u * u END) AS s2, sum(CASE WHEN y IS NOT NULL THEN u * u * u END) AS s3,
+              sum(CASE WHEN y IS NOT NULL THEN u * u * u * u END) AS s4,
+              sum(y) AS t0, sum(y * u) AS t1, sum(y * u * u) AS t2
+       FROM dc GROUP BY region, product, type_price),
+dk AS (SELECT *, """ + _det3_sql("s0", "s1", "s2", "s1", "s2", "s3", "s2", "s3", "s4") + r""" AS det,
+              """ + _det3_sql("t0", "s1", "s2", "t1", "s2", "s3", "t2", "s3", "s4") + r""" AS n0,
+              """ + _det3_sql("s0", "t0", "s2", "s1", "t1", "s3", "s2", "t2", "s4") + r""" AS n1,
+              """ + _det3_sql("s0", "s1", "t0", "s1", "s2", "t1", "s2", "s3", "t2") + r""" AS n2
+       FROM ds WHERE s0 >= 3),
+det AS (SELECT dc.region, dc.product, dc.type_price, dc.ymd, dc.y,
+               n0 / det + n1 / det * u + n2 / det * u * u AS trend,
+               CASE WHEN zero THEN 0.01 ELSE y - (n0 / det + n1 / det * u + n2 / det * u * u) END AS detrended
+        FROM dc JOIN dk USING (region, product, type_price) WHERE dk.det <> 0)
+"""
+
+DETRENDED_SERIES_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + DETRENDED_CTE + "SELECT * FROM det"
+
+MONTHLY_FIRST_RESAMPLE_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + DETRENDED_CTE + r"""
+, mb AS (SELECT region, product, type_price, min(ymd) AS m0, max(ymd) AS m1 FROM det
+         GROUP BY region, product, type_price),
+mc AS (SELECT mb.region, mb.product, mb.type_price, CAST(g.m AS DATE) AS m
+       FROM mb, LATERAL (SELECT unnest(generate_series(mb.m0, mb.m1, INTERVAL 1 MONTH)) AS m) g)
+SELECT mc.region, mc.product, mc.type_price, CAST(mc.m + INTERVAL 1 MONTH AS DATE) AS ymd, det.detrended AS value
+FROM mc LEFT JOIN det ON det.region = mc.region AND det.product = mc.product
+                      AND det.type_price = mc.type_price AND det.ymd = mc.m
+"""
