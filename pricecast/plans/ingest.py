@@ -228,3 +228,51 @@ ur AS (SELECT *, row_number() OVER (PARTITION BY region, product, ymd, type_pric
                                     ORDER BY ts DESC NULLS LAST, prio DESC, price DESC) AS rn FROM u)
 SELECT region, product, ymd, type_price, price, source FROM ur WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): row pairs of the archive pages; the n-th row of the time table with the
+# n-th row of the data table, cells with tags and white space removed.
+PAGE_PAIRS_CTE = r"""
+pp AS (
+  SELECT page_id, station_id, period,
+         regexp_extract_all(regexp_extract(html, '(?s)<table[^>]*class="archive-time"[^>]*>(.*?)</table>', 1),
+                            '(?s)<tr[^>]*>(.*?)</tr>', 1) AS tr,
+         regexp_extract_all(regexp_extract(html, '(?s)<table[^>]*class="archive-data"[^>]*>(.*?)</table>', 1),
+                            '(?s)<tr[^>]*>(.*?)</tr>', 1) AS dr
+  FROM weather_pages),
+pz AS (SELECT page_id, station_id, period, len(tr) AS n_time, len(dr) AS n_data, i, tr[i] AS t, dr[i] AS d
+       FROM pp, LATERAL (SELECT unnest(generate_series(1, greatest(len(tr), len(dr)))) AS i) g),
+pc AS (SELECT *,
+         list_transform(regexp_extract_all(t, '(?s)<td[^>]*>(.*?)</td>', 1),
+           lambda c: trim(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'))) AS tc,
+         list_transform(regexp_extract_all(d, '(?s)<td[^>]*>(.*?)</td>', 1),
+           lambda c: trim(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'))) AS dc
+       FROM pz)
+"""
+
+INGEST_WEATHER_PAGES_SQL = "WITH " + PAGE_PAIRS_CTE + r"""
+, pt AS (SELECT page_id, station_id, dc,
+           try_strptime(printf('%04d-%02d-%02d %02d:00:00',
+                               TRY_CAST(substr(period, 1, 4) AS INTEGER),
+                               TRY_CAST(string_split(trim(tc[2]), '.')[2] AS INTEGER),
+                               TRY_CAST(string_split(trim(tc[2]), '.')[1] AS INTEGER),
+                               TRY_CAST(trim(tc[1]) AS INTEGER)), '%Y-%m-%d %H:%M:%S') AS utc
+         FROM pc WHERE t IS NOT NULL AND d IS NOT NULL),
+pv AS (SELECT *,
+         CASE WHEN regexp_matches(trim(dc[6]), '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(trim(dc[6]) AS DOUBLE) END AS t,
+         CASE WHEN regexp_matches(trim(dc[16]), '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(trim(dc[16]) AS DOUBLE) END AS r,
+         CASE WHEN regexp_matches(trim(dc[18]), '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(trim(dc[18]) AS DOUBLE) END AS s,
+         row_number() OVER (PARTITION BY station_id, utc ORDER BY page_id DESC) AS rn
+       FROM pt WHERE utc IS NOT NULL)
+SELECT station_id, utc, t, r, s FROM pv WHERE rn = 1
+"""
+
+WEATHER_REJECT_REPORT_SQL = "WITH " + PAGE_PAIRS_CTE + r"""
+, f AS (SELECT page_id, CAST(abs(n_time - n_data) AS BIGINT) AS unpaired, unnest([
+          {'field': 't', 'cell': dc[6]}, {'field': 'r', 'cell': dc[16]}, {'field': 's', 'cell': dc[18]}]) AS x
+        FROM pc WHERE d IS NOT NULL)
+SELECT page_id, x.field AS field, count(*) AS bad, max(unpaired) AS unpaired
+FROM f
+WHERE x.cell IS NOT NULL AND trim(x.cell) NOT IN ('', '—', '-', '–')
+  AND NOT regexp_matches(trim(x.cell), '^[-+]?(\d+\.?\d*|\.\d+)$')
+GROUP BY page_id, x.field
+"""

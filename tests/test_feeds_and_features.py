@@ -91,3 +91,15 @@ def test_direct_lags_do_not_see_the_future(spark):
         assert [ra[c] for c in cols] == [rb[c] for c in cols]
     for ra, rb in zip(a[:36], b[:36]):
         assert [ra[c] for c in cols] == [rb[c] for c in cols]
+
+
+def test_cell_report_counts_unreadable_cells(spark):
+    # three time rows against two data rows; one temperature and one snow cell are not numbers
+    html = page([["21", "31.12"], ["18", "31.12"], ["15", "31.12"]],
+                [data_row("n/a", "0.2", "—"), data_row("-1", "", "12 cm")])
+    pages = spark.createDataFrame([(5, "/archive/1", "2020-12", html)],
+                                  "page_id bigint, station_id string, period string, html string")
+    got = {(r["field"], r["bad"], r["unpaired"]) for r in feeds.weather_cell_report(pages).collect()}
+    assert got == {("t", 1, 1), ("s", 1, 1)}
+    rejects = {(r["pos"], r["reason"]) for r in feeds.weather_page_rejects(pages).collect()}
+    assert rejects == {(2, "unpaired")}

@@ -50,6 +50,8 @@ CASES.update({
     "ingest_price_sheet": (ingest.ingest_price_sheet, ingest.INGEST_PRICE_SHEET_SQL),
     "ingest_grid_docs": (ingest.ingest_grid_docs, ingest.INGEST_GRID_DOCS_SQL),
     "page_links": (ingest.page_links, ingest.PAGE_LINKS_SQL),
+    "ingest_weather_pages": (ingest.ingest_weather_pages, ingest.INGEST_WEATHER_PAGES_SQL),
+    "weather_reject_report": (ingest.weather_reject_report, ingest.WEATHER_REJECT_REPORT_SQL),
     "detrended_series": (analysis.detrended_series, analysis.DETRENDED_SERIES_SQL),
     "monthly_first_resample": (analysis.monthly_first_resample, analysis.MONTHLY_FIRST_RESAMPLE_SQL),
     "union_price_sources": (ingest.union_price_sources, ingest.UNION_PRICE_SOURCES_SQL),
