@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricecast.functions.text import clean_name
+from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
+from pricecast.plans.weather import CLEAN_WEATHER_CTE
 from pricecast.session import new_run_dir, path_exists
 from pricecast.sinks.tables import upsert
 from pricecast.sources.tables import as_utc_timestamps
@@ -106,3 +108,15 @@ def price_history_incremental(spark: SparkSession, data_dir: str, out_dir: str |
     h = spark.read.parquet(hist)
     return h.select("region", "product", F.col("ymd").cast("date").alias("ymd"), "type_price",
                     F.when(F.col("price") != 0, F.col("price")).alias("price"), "loaded_at")
+
+
+# Reference SQL (DuckDB): the batch results the streams must end with.
+WEATHER_MONTHLY_INCREMENTAL_SQL = "WITH " + CLEAN_WEATHER_CTE + """
+SELECT station_id, CAST(date_trunc('month', utc) AS DATE) AS ymd, avg(t) AS t_mean, sum(r) AS r_sum,
+       count(DISTINCT utc) AS reports
+FROM cw GROUP BY station_id, date_trunc('month', utc)
+"""
+
+PRICE_HISTORY_INCREMENTAL_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + """
+SELECT region, product, ymd, type_price, price, loaded_at FROM clean
+"""

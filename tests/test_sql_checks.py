@@ -4,6 +4,7 @@ from __future__ import annotations
 import pytest
 
 from pricecast.plans import analysis, currency, evaluation, ingest, prices, weather
+from pricecast.streaming import incremental
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -50,6 +51,10 @@ CASES.update({
     "ingest_price_sheet": (ingest.ingest_price_sheet, ingest.INGEST_PRICE_SHEET_SQL),
     "ingest_grid_docs": (ingest.ingest_grid_docs, ingest.INGEST_GRID_DOCS_SQL),
     "page_links": (ingest.page_links, ingest.PAGE_LINKS_SQL),
+    "weather_monthly_incremental": (incremental.weather_monthly_incremental,
+                                    incremental.WEATHER_MONTHLY_INCREMENTAL_SQL),
+    "price_history_incremental": (incremental.price_history_incremental,
+                                  incremental.PRICE_HISTORY_INCREMENTAL_SQL),
     "ingest_weather_pages": (ingest.ingest_weather_pages, ingest.INGEST_WEATHER_PAGES_SQL),
     "weather_reject_report": (ingest.weather_reject_report, ingest.WEATHER_REJECT_REPORT_SQL),
     "detrended_series": (analysis.detrended_series, analysis.DETRENDED_SERIES_SQL),
