@@ -3,10 +3,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.plans import evaluation, sarima, series_models, trees
+from pricecast.plans import evaluation, prices, sarima, series_models, trees
 
 S = ["region", "product", "type_price"]
 
@@ -63,3 +65,53 @@ def test_hybrid_reports_both_errors(spark, small_dir):
         assert r["test_months"] == 12
         assert math.isfinite(r["mape_sarimax"]) and r["mape_sarimax"] >= 0
         assert math.isfinite(r["mape_hybrid"]) and r["mape_hybrid"] >= 0
+
+
+LINEAR_FEATURES_SQL = "WITH " + prices.CLEAN_PRICE_ROWS_CTE + prices.SPINE_CTE + """
+, lx AS (SELECT *, max(ymd) OVER (PARTITION BY region, product, type_price) AS last FROM obs),
+tr AS (SELECT * FROM lx WHERE ymd <= last - INTERVAL 12 MONTH),
+ys AS (SELECT region, product, type_price, CAST(year(ymd) + 1 AS INTEGER) AS year,
+              sum(price) AS sum, median(price) AS median, avg(price) AS mean, CAST(count(price) AS DOUBLE) AS length,
+              stddev_pop(price) AS std, var_pop(price) AS variance, max(price) AS max, min(price) AS min,
+              sqrt(avg(price * price)) AS rms
+       FROM tr GROUP BY region, product, type_price, year(ymd)),
+lg AS (SELECT *, lag(price, 12) OVER w AS lag_12, lag(price, 13) OVER w AS lag_13, lag(price, 14) OVER w AS lag_14
+       FROM spine WINDOW w AS (PARTITION BY region, product, type_price ORDER BY m))
+SELECT lg.region, lg.product, lg.type_price, lg.ymd, lg.price, lag_12, lag_13, lag_14,
+       sum, median, mean, length, std, variance, max, min, rms
+FROM lg JOIN ys ON ys.region = lg.region AND ys.product = lg.product AND ys.type_price = lg.type_price
+               AND ys.year = year(lg.ymd)
+"""
+
+
+def brute_linear(feats, h=12):
+    """Per series: drop all-missing columns, then rows with a gap; fit OLS on all but the last h rows."""
+    cols = ["lag_12", "lag_13", "lag_14", *series_models.YEARLY]
+    out = {}
+    for key, g in feats.groupby(S):
+        g = g.sort_values("ymd")
+        X = g[cols].to_numpy(float)
+        X = X[:, ~np.all(np.isnan(X), axis=0)]
+        ok = ~np.any(np.isnan(X), axis=1)
+        g, X = g[ok], X[ok]
+        if len(g) <= h + 1:
+            continue
+        y = g["price"].to_numpy(float)
+        A = np.column_stack([np.ones(len(X) - h), X[:-h]])
+        coef = np.linalg.lstsq(A, y[:-h], rcond=None)[0]
+        fc = np.column_stack([np.ones(h), X[-h:]]) @ coef
+        for ymd, f in zip(g["ymd"].iloc[-h:], fc):
+            out[(*key, pd.Timestamp(ymd).date())] = f
+    return out
+
+
+def test_linear_forecast_matches_brute_force(spark, small_dir):
+    from tests.conftest import duck_for
+    feats = duck_for(small_dir).execute(LINEAR_FEATURES_SQL).df()
+    want = brute_linear(feats)
+    got = {(r["region"], r["product"], r["type_price"], r["ymd"]): r["forecast"]
+           for r in series_models.linear_forecast(spark, small_dir).collect()}
+    assert set(got) == set(want) and want
+    # features come from two engines whose sums may differ in the last bits
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6), k
