@@ -26,3 +26,13 @@ def spread_rows(df: DataFrame, per_core: int = 2) -> DataFrame:
 def spread_groups(df: DataFrame, keys: Sequence[str], per_core: int = 2) -> DataFrame:
     """Hash-partition by ``keys`` over all task slots; a following groupBy on the same keys reuses it."""
     return df.repartition(task_slots(df, per_core), *keys)
+
+
+def stable_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Fix which rows share a partition and their order inside it.
+
+    Learners that sample per partition (tree split candidates) then see the
+    same rows in the same order on every run, so a fixed seed gives the same
+    model; shuffle output alone arrives in no fixed order.
+    """
+    return df.repartition(task_slots(df, per_core=1), *keys).sortWithinPartitions(*keys, *order)

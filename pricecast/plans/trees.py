@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from pricecast.operators.partitioning import spread_groups
+from pricecast.operators.partitioning import spread_groups, stable_order
 from pricecast.functions import metrics as M
 from pricecast.operators import calendar as cal
 from pricecast.operators import cleaning, currency, features, panel, weather
@@ -73,7 +73,8 @@ def gbt_panel_fit(spark: SparkSession, data_dir: str, sentinel: float = -999.0,
             .withColumn("series_id", F.pmod(F.xxhash64(*S), F.lit(1 << 20)).cast("double")))
     cols = ["series_id", "lag_1", "lag_12", "lag_1_missing", "lag_12_missing"]
     rows = rows.select("*", *[F.col(c).cast("double").alias(f"f_{c}") for c in cols])
-    data = VectorAssembler(inputCols=[f"f_{c}" for c in cols], outputCol="features").transform(rows)
+    data = VectorAssembler(inputCols=[f"f_{c}" for c in cols], outputCol="features").transform(
+        stable_order(rows, S, ["ymd"]))
     model = GBTRegressor(labelCol="target", maxDepth=depth, maxIter=rounds, stepSize=step, seed=seed).fit(data)
     pred = model.transform(data)
     return pred.groupBy(*S).agg(F.count(F.lit(1)).alias("rows"),
@@ -134,10 +135,14 @@ def weather_scenario_forecast(spark: SparkSession, data_dir: str, scenario_id: i
 
 
 def fx_variant_compare(spark: SparkSession, data_dir: str, h: int = 12) -> DataFrame:
-    """Hold-out MAPE of recursive tree forecasts with and without currency features."""
+    """Hold-out MAPE of recursive tree forecasts with and without currency features.
+
+    Both variants use price and rate inputs only (no weather), so the rate
+    columns are the only difference between them.
+    """
     out = None
     for variant, use_fx in (("with_fx", True), ("without_fx", False)):
-        st = TreeSettings(use_fx=use_fx)
+        st = TreeSettings(use_fx=use_fx, use_weather=False)
         frame, rates, wtab, profile = _inputs(spark, data_dir, st)
         last = F.max("ymd").over(Window.partitionBy(*S))
         full = frame.withColumn("_last", last)
