@@ -21,8 +21,12 @@ SENSOR_CODE = 999.9
 
 
 def landed_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Rows of a landed table as a file stream (new files are picked up as they land)."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
+    """Rows of a landed table as a file stream (new files are picked up as they land).
+
+    Every file in ``data_dir`` whose name starts with the table name belongs to
+    the table; the schema is read from the files already there.
+    """
+    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir).schema
     r = (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
          .option("latestFirst", "false"))
     if max_files:

@@ -103,3 +103,25 @@ def test_forecast_run_writer_replaces_same_run(spark, tmp_path):
     outputs.write_forecast_run(spark, run.withColumn("run_id", F.lit("r2")), path)
     back = spark.read.parquet(path)
     assert back.count() == 2 and back.where(F.col("date_predict").isNull()).count() == 0
+
+
+def test_weather_stream_late_rows_and_restart(spark, small_dir, tmp_path):
+    import pyarrow.parquet as pq
+    land = tmp_path / "landing"
+    land.mkdir()
+    table = pq.read_table(f"{small_dir}/weather_obs.parquet").sort_by("loaded_at")
+    n = table.num_rows
+    cuts = [0, n // 2, (3 * n) // 4, n]
+    # later files hold rows landed later, many of them for months an earlier batch already wrote
+    for i in range(2):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), str(land / f"weather_obs_{i}.parquet"))
+    out = str(tmp_path / "monthly")
+    incremental.weather_monthly_incremental(spark, str(land), out, max_files=1)
+    # a restart after a third file lands picks up only that file
+    pq.write_table(table.slice(cuts[2], cuts[3] - cuts[2]), str(land / "weather_obs_2.parquet"))
+    got = incremental.weather_monthly_incremental(spark, str(land), out, max_files=1)
+    from pricecast.plans import weather
+    clean = weather.clean_weather_obs(spark, small_dir)
+    want = (clean.groupBy("station_id", F.trunc(F.to_date("utc"), "month").alias("ymd"))
+            .agg(F.avg("t").alias("t_mean"), F.sum("r").alias("r_sum"), F.count(F.lit(1)).alias("reports")))
+    assert_same_rows(got.toPandas(), want.toPandas())
