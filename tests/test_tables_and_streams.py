@@ -125,3 +125,21 @@ def test_weather_stream_late_rows_and_restart(spark, small_dir, tmp_path):
     want = (clean.groupBy("station_id", F.trunc(F.to_date("utc"), "month").alias("ymd"))
             .agg(F.avg("t").alias("t_mean"), F.sum("r").alias("r_sum"), F.count(F.lit(1)).alias("reports")))
     assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_price_stream_revisions_over_batches(spark, small_dir, tmp_path):
+    import pyarrow.parquet as pq
+    land = tmp_path / "landing"
+    land.mkdir()
+    table = pq.read_table(f"{small_dir}/price_obs.parquet").sort_by("loaded_at")
+    n = table.num_rows
+    cuts = [0, n // 3, (2 * n) // 3, n]
+    # later files carry revisions of keys an earlier batch already stored
+    for i in range(2):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), str(land / f"price_obs_{i}.parquet"))
+    out = str(tmp_path / "history")
+    incremental.price_history_incremental(spark, str(land), out, max_files=1)
+    pq.write_table(table.slice(cuts[2], cuts[3] - cuts[2]), str(land / "price_obs_2.parquet"))
+    got = incremental.price_history_incremental(spark, str(land), out, max_files=1)
+    batch = prices.clean_price_history(spark, small_dir).select(*KEYS, "price", "loaded_at")
+    assert_same_rows(got.toPandas(), batch.toPandas())
