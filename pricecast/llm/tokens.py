@@ -13,7 +13,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task
 
 from tokenizers import Tokenizer  # noqa: E402
 
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 GROUP_CHARS = 500_000
 _NEIGHBOURS = re.compile(r"\s\s")
 _WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -36,6 +36,10 @@ def _words(text: str) -> list[str]:
     return [first, *(w[1:] if w[0] == " " else w for w in rest)]
 
 
+def _with_space(word: str) -> str:
+    return word if word[:1] == "\n" else " " + word
+
+
 class TextEncoder:
     """Encodes texts, special tokens not added, and remembers the ids of words.
 
@@ -57,22 +61,32 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow each other in one text, which takes half the time of single texts."""
+        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = np.cumsum([len(w) for w in words])[:-1]
+        cuts = np.searchsorted([start for start, _ in found.offsets], starts)
+        return [ids.tobytes() for ids in np.split(np.array(found.ids, dtype="<u4"), cuts)]
+
     def _group(self, texts: list[str]) -> Iterator[np.ndarray]:
         if not self.by_word:
             yield from (np.frombuffer(b, dtype="<u4") for b in self._encode(texts))
             return
         split = [_words(t) for t in texts]
-        firsts = self._encode([w[0] for w in split])
-        new = list({w for words in split for w in words[1:]}.difference(self.known))
-        ids = dict(zip(new, self._encode([w if w[:1] == "\n" else " " + w for w in new])))
-        if len(self.known) < KNOWN_WORDS:
-            self.known |= ids
-            ids = {}
-        known = self.known
+        firsts = self._encode([words.pop(0) for words in split])
+        new = set().union(*split).difference(self.known)
+        # A lone space has no place of its own in a joined text, so words that may end in one are encoded singly.
+        alone = [w for w in new if not w or w[-1].isspace()]
+        joined = list(new.difference(alone))
+        full = len(self.known) >= KNOWN_WORDS
+        self.known.update(zip(alone, self._encode([_with_space(w) for w in alone])))
+        if joined:
+            self.known.update(zip(joined, self._encode_words([_with_space(w) for w in joined])))
         for first, words in zip(firsts, split):
-            del words[0]
-            found = [ids[w] if w in ids else known[w] for w in words] if ids else map(known.__getitem__, words)
-            yield np.frombuffer(first + b"".join(found), dtype="<u4")
+            yield np.frombuffer(first + b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+        if full:
+            for word in new:
+                del self.known[word]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a null text has none."""
