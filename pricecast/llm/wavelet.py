@@ -36,7 +36,7 @@ class WaveletMatrix:
         for bit in reversed(range(int(values.max()).bit_length() if len(values) else 0)):
             ones = (values >> values.dtype.type(bit) & values.dtype.type(1)).astype(bool)
             planes.append(np.packbits(ones))
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values.compress(~ones), values.compress(ones)])
         return cls(len(values), planes)
 
     def values(self) -> np.ndarray:
@@ -45,8 +45,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.n).astype(bool)
             back = np.empty_like(out)
-            back[~ones] = out[:zeros]
-            back[ones] = out[zeros:] | out.dtype.type(1 << bit)
+            back[np.flatnonzero(~ones)] = out[:zeros]
+            back[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << bit)
             out = back
         return out
 
