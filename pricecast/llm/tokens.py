@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -64,9 +65,10 @@ class TextEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow each other in one text, which takes half the time of single texts."""
         found = self.tokenizer.encode("".join(words), add_special_tokens=False)
-        starts = np.cumsum([len(w) for w in words])[:-1]
-        cuts = np.searchsorted([start for start, _ in found.offsets], starts)
-        return [ids.tobytes() for ids in np.split(np.array(found.ids, dtype="<u4"), cuts)]
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        starts = np.cumsum([0, *map(len, words)])
+        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
+        return [ids[a:b] for a, b in itertools.pairwise(cuts)]
 
     def _group(self, texts: list[str]) -> Iterator[np.ndarray]:
         if not self.by_word:
@@ -76,8 +78,9 @@ class TextEncoder:
         firsts = self._encode([words.pop(0) for words in split])
         new = set().union(*split).difference(self.known)
         # A lone space has no place of its own in a joined text, so words that may end in one are encoded singly.
-        alone = [w for w in new if not w or w[-1].isspace()]
-        joined = list(new.difference(alone))
+        joined, alone = [], []
+        for word in new:
+            (alone if word == "" or word[-1].isspace() else joined).append(word)
         full = len(self.known) >= KNOWN_WORDS
         self.known.update(zip(alone, self._encode([_with_space(w) for w in alone])))
         if joined:
