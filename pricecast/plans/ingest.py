@@ -5,13 +5,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricecast.operators import cleaning
 from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
-from pricecast.sinks.tables import upsert, write_table
+from pricecast.sinks.tables import stamped, upsert, write_table
 from pricecast.sources import feeds
 from pricecast.sources.tables import read_table
 
 
-def ingest_grid_docs(spark: SparkSession, data_dir: str, feed: str = feeds.OFFICIAL_FEED) -> DataFrame:
+def statistics_feed(price_obs: DataFrame) -> str:
+    """Feed tag of official statistics: the only one in the price history besides the spreadsheet's."""
+    tags = [r[0] for r in price_obs.where(F.col("type_price") != feeds.MONITORING_FEED).select("type_price").distinct().limit(2).collect()]
+    if len(tags) != 1:
+        raise ValueError(f"expected one statistics feed in the price history, found {tags}")
+    return tags[0]
+
+
+def ingest_grid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics-feed JSON grids as long monthly prices, one per (region, product, ymd)."""
+    feed = statistics_feed(read_table(spark, data_dir, "price_obs"))
     return feeds.grid_prices(read_table(spark, data_dir, "price_grid_docs"),
                              read_table(spark, data_dir, "period_codes"), feed)
 
@@ -89,19 +98,25 @@ def merge_into_history(spark: SparkSession, rows: DataFrame, path: str, stamp: s
     """Upsert long price rows into a history table keyed by series, month and feed.
 
     ``stamp`` names the column that orders versions (fetched_at or loaded_at).
+    Only the years that ``rows`` touch are rewritten.
     """
-    upsert(spark, rows.select("region", "product", "ymd", "type_price", "price", stamp),
-           path, ["region", "product", "ymd", "type_price"], [stamp, "price"], ["type_price"])
+    rows = rows.select("region", "product", "ymd", "type_price", "price", stamp, F.year("ymd").alias("year"))
+    upsert(spark, rows, path, ["year", "region", "product", "ymd", "type_price"], [stamp, "price"], ["type_price", "year"])
 
 
 def merge_rates(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Upsert rate rows by currency and date; repeated runs add no duplicates."""
-    upsert(spark, rows, path, ["char_code", "date_calendar"], ["value_val"], ["char_code"])
+    """Upsert rate rows by currency and date; a later write of a date replaces the earlier rate."""
+    rows = stamped(rows).withColumn("year", F.year("date_calendar"))
+    upsert(spark, rows, path, ["year", "char_code", "date_calendar"], ["written_at"], ["year"])
 
 
 def append_weather(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Add parsed observations keyed by station and time; a re-run replaces, never duplicates."""
-    upsert(spark, rows, path, ["station_id", "utc"], ["t"], ["station_id"])
+    """Add parsed observations keyed by station and time; a later write replaces, never duplicates.
+
+    Only the months that ``rows`` touch are rewritten.
+    """
+    rows = stamped(rows).withColumn("month", F.date_format("utc", "yyyy-MM"))
+    upsert(spark, rows, path, ["month", "station_id", "utc"], ["written_at"], ["month"])
 
 
 # Reference SQL (DuckDB): requests whose answer is not a quote for the requested day.
@@ -167,7 +182,9 @@ v AS (
   WHERE regexp_matches(p.num, '^[-+]?(\d+\.?\d*|\.\d+)$') AND p.region IS NOT NULL AND p.product IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY region, product, ymd ORDER BY fetched_at DESC, doc_id DESC) AS rn
       FROM v),
-grid AS (SELECT region, product, ymd, price, 'rosstat' AS type_price, fetched_at FROM r WHERE rn = 1)
+grid AS (SELECT region, product, ymd, price,
+         (SELECT DISTINCT type_price FROM price_obs WHERE type_price <> 'smpb') AS type_price, fetched_at
+  FROM r WHERE rn = 1)
 """
 
 INGEST_GRID_DOCS_SQL = "WITH " + GRID_ROWS_CTE + "SELECT * FROM grid"

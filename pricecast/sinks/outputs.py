@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricecast.sinks.tables import upsert, wide_vector, write_table
+from pricecast.sinks.tables import stamped, upsert, wide_vector, write_table
 
 SERIES = ["region", "product", "type_price"]
 
@@ -34,7 +34,7 @@ def append_sheet_prices(spark: SparkSession, sheet_rows: DataFrame, path: str) -
 def append_holdout_facts(spark: SparkSession, facts: DataFrame, path: str) -> None:
     """Add hold-out actuals to the facts table; a series month stored again keeps its latest price."""
     rows = facts.select(*SERIES, "ymd", "price", F.year("ymd").alias("year"))
-    upsert(spark, rows, path, ["year", *SERIES, "ymd"], ["price"], ["year"])
+    upsert(spark, stamped(rows), path, ["year", *SERIES, "ymd"], ["written_at"], ["year"])
 
 
 def write_wide_vectors(vectors: DataFrame, path: str, array_col: str = "acf", size: int = 41) -> None:
@@ -49,7 +49,7 @@ def append_forecasts(spark: SparkSession, band: DataFrame, path: str, model: str
     """
     rows = band.withColumn("model", F.lit(model))
     keys = ["model", "planning_date", *SERIES, "run_id", "criterion", "h"]
-    upsert(spark, rows, path, keys, ["ymd", "mean", "button", "up"], ["model", "planning_date"])
+    upsert(spark, stamped(rows), path, keys, ["written_at"], ["model", "planning_date"])
 
 
 def write_forecast_run(spark: SparkSession, run: DataFrame, path: str) -> None:

@@ -61,7 +61,6 @@ def wide_vector(df: DataFrame, array_col: str, prefix: str = "a", size: int = 41
     return df.select(*keep, *[F.col(array_col)[i].alias(f"{prefix}{i}") for i in range(size)])
 
 
-def append_with_run(df: DataFrame, path: str, run_id: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows stamped with a run id and the run timestamp."""
-    out = df.withColumn("run_id", F.lit(run_id)).withColumn("date_predict", F.current_timestamp())
-    write_table(out, path, partition_by, mode="append")
+def stamped(rows: DataFrame) -> DataFrame:
+    """``rows`` with the time of this write, so that a later write of a key replaces an earlier one."""
+    return rows.withColumn("written_at", F.current_timestamp())

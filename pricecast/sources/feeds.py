@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricecast.functions.text import clean_name, decimal_text, is_blank_cell, point_decimal, strip_tags
 
-# Feed codes of the two price sources as they appear in the price history.
-OFFICIAL_FEED = "rosstat"
+# Feed code of the spreadsheet's prices as it appears in the price history.
 MONITORING_FEED = "smpb"
 
 
@@ -55,7 +54,7 @@ def grid_cells(docs: DataFrame, period_codes: DataFrame, layout: GridLayout = Gr
         decimal_text("text").alias("price"), F.col("_month").isNotNull().alias("known_period"))
 
 
-def grid_prices(docs: DataFrame, period_codes: DataFrame, feed: str = OFFICIAL_FEED,
+def grid_prices(docs: DataFrame, period_codes: DataFrame, feed: str,
                 layout: GridLayout = GridLayout()) -> DataFrame:
     """Long monthly prices from grid documents, one per (region, product, ymd).
 

@@ -24,7 +24,3 @@ def as_utc_timestamps(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed table ``name`` stored as ``{data_dir}/{name}.parquet``, timestamps as UTC instants."""
     return as_utc_timestamps(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"

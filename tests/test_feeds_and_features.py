@@ -79,7 +79,7 @@ def test_kfold_is_reproducible_and_complete(spark, small_dir):
 
 def test_direct_lags_do_not_see_the_future(spark):
     def frame(test_value):
-        rows = [("R", "P", "rosstat", dt.date(2015 + i // 12, i % 12 + 1, 1), 10.0 + i if i < 36 else test_value)
+        rows = [("R", "P", "official", dt.date(2015 + i // 12, i % 12 + 1, 1), 10.0 + i if i < 36 else test_value)
                 for i in range(48)]
         return spark.createDataFrame(rows, "region string, product string, type_price string, ymd date, price double")
     lags = list(range(12, 24))

@@ -14,7 +14,7 @@ from pricecast.operators import correlation, trend
 from pricecast.operators.boosting import SeriesBooster, cv_rounds, fill_missing
 from pricecast.operators.linear import fit_predict
 
-KEY = ("Region A", "Potatoes, 1 kg", "rosstat")
+KEY = ("Region A", "Potatoes, 1 kg", "official")
 
 
 def month(i: int) -> dt.date:
@@ -119,6 +119,27 @@ def test_bic_prefers_true_order():
     assert min(bic, key=bic.get) == (1, 0, 0, 0, 0, 0, 0)
 
 
+def test_seasonal_and_plain_terms_multiply():
+    y = simulate_ar({1: 0.5, 12: 0.6, 13: -0.3}, 600, 8)
+    f = core.fit(y, (1, 0, 0, 1, 0, 0, 12))
+    assert f.ar_lags == (1, 12, 13)
+    assert f.ar == pytest.approx([0.5, 0.6, -0.3], abs=0.1) and f.ar[2] == pytest.approx(-f.ar[0] * f.ar[1])
+
+
+def test_search_scores_orders_on_the_same_months():
+    rng = np.random.default_rng(9)
+    orders = [(p, d, q, P, D, Q, 12) for p in (0, 1, 4) for d in (0, 1) for q in (0, 2) for P in (0, 1, 3) for D in (0, 1) for Q in (0, 1)]
+
+    def chosen(y):
+        cache = {}
+        bic = {o: core.fit(y, o, recursive=False, cache=cache, score_from=13).bic for o in orders}
+        return min(bic, key=bic.get)
+
+    noise = [chosen(rng.normal(size=80)) for _ in range(8)]
+    walks = [chosen(20 + np.cumsum(rng.normal(size=80))) for _ in range(8)]
+    assert noise.count((0, 0, 0, 0, 0, 0, 12)) >= 6 and walks.count((0, 1, 0, 0, 0, 0, 12)) >= 6
+
+
 def test_forecast_of_ar1_decays_to_mean():
     y = simulate_ar({1: 0.5}, 300, 7)
     f = core.fit(y, (1, 0, 0, 0, 0, 0, 0))

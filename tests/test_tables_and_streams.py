@@ -95,7 +95,7 @@ def test_sheet_rows_append_to_history(spark, small_dir, tmp_path):
 def test_forecast_run_writer_replaces_same_run(spark, tmp_path):
     path = str(tmp_path / "runs")
     run = spark.createDataFrame(
-        [("r1", "A", "P", "rosstat", 1, dt.date(2020, 1, 1), 1.0)],
+        [("r1", "A", "P", "official", 1, dt.date(2020, 1, 1), 1.0)],
         "run_id string, region string, product string, type_price string, ymd_number int, "
         "ymd_date date, mean double")
     outputs.write_forecast_run(spark, run, path)
@@ -143,3 +143,18 @@ def test_price_stream_revisions_over_batches(spark, small_dir, tmp_path):
     got = incremental.price_history_incremental(spark, str(land), out, max_files=1)
     batch = prices.clean_price_history(spark, small_dir).select(*KEYS, "price", "loaded_at")
     assert_same_rows(got.toPandas(), batch.toPandas())
+
+
+def test_corrected_lower_values_replace_old_ones(spark, tmp_path):
+    day = dt.datetime(2020, 1, 1)
+    for price in (10.0, 5.0):
+        facts = spark.createDataFrame([("A", "P", "f", day, price)], "region string, product string, type_price string, ymd timestamp, price double")
+        outputs.append_holdout_facts(spark, facts, str(tmp_path / "facts"))
+        ingest.merge_rates(spark, spark.createDataFrame([("USD", day, price)], "char_code string, date_calendar timestamp, value_val double"), str(tmp_path / "rates"))
+        ingest.append_weather(spark, spark.createDataFrame([("s", day, price)], "station_id string, utc timestamp, t double"), str(tmp_path / "weather"))
+        band = spark.createDataFrame([(day, "A", "P", "f", "r", "aic", 1, day, price, price, price)],
+                                     "planning_date timestamp, region string, product string, type_price string, run_id string, "
+                                     "criterion string, h int, ymd timestamp, mean double, button double, up double")
+        outputs.append_forecasts(spark, band, str(tmp_path / "bands"), "m")
+    for name, column in (("facts", "price"), ("rates", "value_val"), ("weather", "t"), ("bands", "mean")):
+        assert [r[column] for r in spark.read.parquet(str(tmp_path / name)).collect()] == [5.0], name
