@@ -24,7 +24,8 @@ def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool =
     """Gap-free monthly calendar per series, optionally interpolating by month position.
 
     ``observed`` holds (region, product, type_price, ymd, value, *carry) with
-    a non-null value unless ``interpolate`` is off. Output: one row per series
+    a non-null value unless ``interpolate`` is off. Of several dates in one
+    month the first counts; months are labelled with their first day. Output: one row per series
     month from the first to the last input month with the value (linear
     interpolation between the neighbouring observed months, or null when
     ``interpolate`` is off), the ``carry`` columns on observed months only,
@@ -33,6 +34,7 @@ def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool =
     w = series_window()
     o = (observed.select(*SERIES, "ymd", F.col(value).alias("_v"), *carry)
          .withColumn("_m", month_index("ymd"))
+         .withColumn("_pm", F.lag("_m").over(w)).where("_pm is null or _pm < _m").drop("_pm")
          .withColumn("_nm", F.lead("_m").over(w)))
     if interpolate:
         o = o.withColumn("_nv", F.lead("_v").over(w))
@@ -45,7 +47,7 @@ def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool =
     else:
         val = F.when(first, F.col("_v"))
     return o.select(
-        *SERIES, F.add_months("ymd", F.col("_k")).alias("ymd"), val.alias(value),
+        *SERIES, F.add_months(F.trunc("ymd", "month"), F.col("_k")).alias("ymd"), val.alias(value),
         *[F.when(first, F.col(c)).alias(c) for c in carry],
         first.alias("observed"))
 

@@ -7,6 +7,8 @@ rows, whose count per station is bounded by the calendar.
 """
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricecast.functions.dates import season_of_month
@@ -86,24 +88,27 @@ def season_percents(weather_scenarios: DataFrame, scenario_id: int) -> DataFrame
         F.coalesce("r_pct", F.lit(100.0)).alias("r_pct"))
 
 
-def scenario_future(daily: DataFrame, climatology: DataFrame, percents: DataFrame,
-                    months: int = 12) -> DataFrame:
-    """Synthetic daily weather after each station's last label day, for ``months`` months.
+def scenario_future(daily: DataFrame, climatology: DataFrame, percents: DataFrame | None = None,
+                    months: int = 12, until: date | None = None) -> DataFrame:
+    """Synthetic daily weather after each station's last label day, for ``months`` months and at least to ``until``.
 
     Values are day-of-year normals scaled by the scenario percent of the day's
-    season; a day without a normal gets null.
+    season (plain normals without ``percents``); a day without a normal gets null.
     """
     last = daily.groupBy("station_id").agg(F.max("ymd").alias("_last"))
     start = F.date_add("_last", 1)
-    days = last.select("station_id", F.explode(F.sequence(
-        start, F.date_sub(F.add_months(start, months), 1))).alias("ymd"))
+    end = F.date_sub(F.add_months(start, months), 1)
+    if until is not None:
+        end = F.greatest(end, F.lit(until))
+    days = last.select("station_id", F.explode(F.sequence(start, end)).alias("ymd"))
     days = days.withColumn("doy", F.dayofyear("ymd")).withColumn("season", season_of_month(F.month("ymd")))
-    out = (days.join(climatology.select("station_id", "doy", "t_norm", "r_norm"), ["station_id", "doy"], "left")
-           # one scenario's percents: at most one row per season (four)
-           .join(F.broadcast(percents), "season", "left"))
+    out = days.join(climatology.select("station_id", "doy", "t_norm", "r_norm"), ["station_id", "doy"], "left")
+    if percents is None:
+        return out.select("station_id", "ymd", F.col("t_norm").alias("t_mean"), F.col("r_norm").alias("r_mean"))
+    out = out.join(F.broadcast(percents), "season", "left")  # one scenario: at most one row per season (four)
     return out.select("station_id", "ymd",
-                      (F.col("t_norm") * F.col("t_pct") / 100.0).alias("t_mean"),
-                      (F.col("r_norm") * F.col("r_pct") / 100.0).alias("r_mean"))
+                      (F.col("t_norm") * (F.col("t_pct") / 100.0)).alias("t_mean"),
+                      (F.col("r_norm") * (F.col("r_pct") / 100.0)).alias("r_mean"))
 
 
 def report_counts(weather_obs: DataFrame, stations: DataFrame) -> DataFrame:

@@ -31,6 +31,31 @@ def grid_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "period_codes"))
 
 
+def grid_feed_gaps(spark: SparkSession, data_dir: str, years: list[int] | None = None, regions: list[str] | None = None,
+                   products: list[str] | None = None) -> DataFrame:
+    """Months of the statistics feed that were priced, blank or never sent, per region, product and year.
+
+    Every region and product that a document names is reported for every year that
+    any document covers, so that gaps can be requested again. ``years``, ``regions``
+    and ``products`` choose rows and change none.
+    """
+    docs = read_table(spark, data_dir, "price_grid_docs")
+    named = "region is not null and product is not null"
+    pairs = feeds.grid_objects(docs).where(named).select("region", "product").distinct()
+    cells = feeds.grid_cells(docs, read_table(spark, data_dir, "period_codes")).where("known_period and ymd is not null")
+    covered = [r[0] for r in cells.select(F.year("ymd")).distinct().collect()]  # calendar years: four digits
+    wanted = [y for y in covered if years is None or y in years]
+    months = cells.where(named).groupBy("region", "product", "ymd").agg(F.max(F.col("price").isNotNull()).alias("priced"))
+    found = months.groupBy("region", "product", F.year("ymd").alias("year")).agg(
+        F.count_if("priced").cast("int").alias("priced"), F.count_if(~F.col("priced")).cast("int").alias("blank"))
+    rows = pairs.withColumn("year", F.explode(F.array(*map(F.lit, wanted)).cast("array<int>")))
+    for column, chosen in (("region", regions), ("product", products)):
+        if chosen is not None:
+            rows = rows.where(F.col(column).isin(chosen))
+    return (rows.join(found, ["region", "product", "year"], "left").fillna(0, ["priced", "blank"])
+            .withColumn("missing", F.lit(12) - F.col("priced") - F.col("blank")))
+
+
 def ingest_fx_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily XML rate documents parsed and merged with the landed rates."""
     return feeds.merged_rates(read_table(spark, data_dir, "fx_docs"), read_table(spark, data_dir, "fx_rates"))
@@ -187,6 +212,20 @@ grid AS (SELECT region, product, ymd, price,
   FROM r WHERE rn = 1)
 """
 
+# Reference SQL (DuckDB): priced, blank and missing months of every named pair and covered year.
+GRID_FEED_GAPS_SQL = "WITH " + GRID_ROWS_CTE + r"""
+, pairs AS (SELECT DISTINCT region, product FROM c WHERE region IS NOT NULL AND product IS NOT NULL),
+cells AS (SELECT p.region, p.product, p.yr AS year, pc.month,
+                 max(regexp_matches(p.num, '^[-+]?(\d+\.?\d*|\.\d+)$')) AS priced
+          FROM p JOIN period_codes pc ON pc.period_code = p.code GROUP BY ALL),
+years AS (SELECT DISTINCT year FROM cells)
+SELECT region, product, year, CAST(count(CASE WHEN priced THEN 1 END) AS INTEGER) AS priced,
+       CAST(count(CASE WHEN NOT coalesce(priced, month IS NULL) THEN 1 END) AS INTEGER) AS blank,
+       CAST(12 - count(month) AS INTEGER) AS missing
+FROM (SELECT * FROM pairs, years) LEFT JOIN cells USING (region, product, year)
+GROUP BY region, product, year
+"""
+
 INGEST_GRID_DOCS_SQL = "WITH " + GRID_ROWS_CTE + "SELECT * FROM grid"
 
 # Reference SQL (DuckDB): list-item links of every page in page order.

@@ -51,6 +51,22 @@ def price_series_scan(spark: SparkSession, data_dir: str, region: str | None = N
     return df.select(*S, "ymd", "price")
 
 
+def price_spike_screen(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Mark prices over ``factor`` times both neighbours of their series, as a misplaced decimal point leaves them.
+
+    ``near`` is the larger of the nearest earlier and later price; the first and
+    last row take the two nearest on their one side, and series of fewer than three
+    rows have none. ``sinks.outputs.write_screened`` stores suspects apart.
+    """
+    w = cal.series_window()
+    one = F.coalesce(F.lag("price").over(w), F.lead("price", 2).over(w))
+    two = F.coalesce(F.lead("price").over(w), F.lag("price", 2).over(w))
+    rows = _observed(spark, data_dir).where("price > 0").select(*S, "ymd", "price", one.alias("one"), two.alias("two"))
+    near = F.when(F.col("one").isNotNull() & F.col("two").isNotNull(), F.greatest("one", "two"))
+    return (rows.select(*S, "ymd", "price", near.alias("near"))
+            .withColumn("suspect", F.coalesce(F.col("price") > F.lit(factor) * F.col("near"), F.lit(False))))
+
+
 def skip_series_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Observed prices without the first ``n`` months of every series."""
     return cal.skip_head(_observed(spark, data_dir), n).select(*S, "ymd", "price")
@@ -202,6 +218,19 @@ PRICE_SERIES_SCAN_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + """
 SELECT region, product, type_price, ymd, price FROM obs
 """
 
+# Reference SQL (DuckDB): prices over five times both neighbours.
+PRICE_SPIKE_SCREEN_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + """
+, n AS (SELECT *, row_number() OVER w AS i, count(*) OVER (PARTITION BY region, product, type_price) AS n,
+               list(price) OVER (PARTITION BY region, product, type_price ORDER BY ymd
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS all_prices
+        FROM obs WHERE price > 0 WINDOW w AS (PARTITION BY region, product, type_price ORDER BY ymd)),
+m AS (SELECT *, CASE WHEN n < 3 THEN NULL
+                     WHEN i = 1 THEN greatest(all_prices[2], all_prices[3])
+                     WHEN i = n THEN greatest(all_prices[n - 1], all_prices[n - 2])
+                     ELSE greatest(all_prices[i - 1], all_prices[i + 1]) END AS near FROM n)
+SELECT region, product, type_price, ymd, price, near, coalesce(price > 5 * near, false) AS suspect FROM m
+"""
+
 SKIP_SERIES_HEAD_SQL = "WITH " + CLEAN_PRICE_ROWS_CTE + """
 , r AS (SELECT *, row_number() OVER (PARTITION BY region, product, type_price ORDER BY ymd) AS rn FROM obs)
 SELECT region, product, type_price, ymd, price FROM r WHERE rn > 5

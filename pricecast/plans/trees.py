@@ -21,33 +21,37 @@ S = ["region", "product", "type_price"]
 
 
 def _inputs(spark, data_dir, st: TreeSettings, scenario_fx: int | None = None,
-            scenario_weather: int | None = None, horizon: int = 12):
-    """History frame, monthly rates, region weather and month profiles for a tree run."""
-    price_obs = read_table(spark, data_dir, "price_obs")
-    frame = panel.eligible(panel.history_frame(price_obs, st))
+            scenario_weather: int | None = None, horizon: int = 12, holdout: int = 0):
+    """History frame, monthly rates, region weather and month profiles for a tree run.
+
+    After a station's last report its weather goes on with day-of-year normals.
+    """
+    frame = materialize(panel.history_frame(read_table(spark, data_dir, "price_obs"), st, holdout=holdout))
     rates = None
     if st.use_fx:
         base = currency.monthly_median(read_table(spark, data_dir, "fx_rates"))
         if scenario_fx is not None:
             path = currency.scenario_path(read_table(spark, data_dir, "fx_scenarios"), scenario_fx)
             base = currency.override_rates(base, path).select("ymd", "value_val")
-        last = frame.agg(F.max("ymd").alias("m")).select(
-            F.explode(F.sequence(F.lit("2000-01-01").cast("date"), F.add_months("m", horizon + 1),
+        last = frame.agg(F.min("ymd").alias("first"), F.max("ymd").alias("m")).select(
+            F.explode(F.sequence("first", F.add_months("m", horizon + 1),
                                  F.expr("INTERVAL 1 MONTH"))).alias("ymd"))
         rates = currency.carry_forward(base, last)
     wtab = None
     if st.use_weather:
-        daily = weather.daily_weather(cleaning.clean_weather_obs(read_table(spark, data_dir, "weather_obs")))
+        stations = cleaning.clean_stations(read_table(spark, data_dir, "stations")).where(F.col("region").isNotNull())
+        reports = read_table(spark, data_dir, "weather_obs").join(stations, "station_id", "left_semi")
+        daily = materialize(weather.daily_weather(cleaning.clean_weather_obs(reports)).select("station_id", "ymd", "t_mean", "r_mean"))
+        pct = None
         if scenario_weather is not None:
             pct = weather.season_percents(read_table(spark, data_dir, "weather_scenarios"), scenario_weather)
-            future = weather.scenario_future(daily, weather.doy_climatology(daily), pct, horizon + 1)
-            daily = daily.select("station_id", "ymd", "t_mean", "r_mean").unionByName(future)
-        idx = weather.season_index(daily)
-        wtab = panel.region_month_weather(cleaning.clean_stations(read_table(spark, data_dir, "stations")), idx)
+        until = frame.agg(F.add_months(F.max("ymd"), horizon + 1)).first()[0]
+        future = weather.scenario_future(daily, weather.doy_climatology(daily), pct, horizon + 1, until)
+        wtab = panel.region_month_weather(stations, weather.season_index(daily.unionByName(future)))
     profile = panel.month_profile_table(frame)
     # Every training, CV and forecast step joins these tables again; cut their
     # lineage once so the weather and rate pipelines are not recomputed per step.
-    return tuple(None if t is None else materialize(t) for t in (frame, rates, wtab, profile))
+    return frame, *(None if t is None else materialize(t) for t in (rates, wtab, profile))
 
 
 def cli_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,21 +142,23 @@ def fx_variant_compare(spark: SparkSession, data_dir: str, h: int = 12) -> DataF
     """Hold-out MAPE of recursive tree forecasts with and without currency features.
 
     Both variants use price and rate inputs only (no weather), so the rate
-    columns are the only difference between them.
+    columns are the only difference between them. Trends, month profiles and
+    models come from the months before the hold-out; rates of the hold-out are
+    taken as known. A series whose price is missing right before the hold-out is
+    forecast from its last priced month on and scored on the hold-out only.
     """
+    spine = cal.monthly_spine(cleaning.observed_prices(read_table(spark, data_dir, "price_obs")))
+    actual = materialize(cal.holdout_split(spine, h).where("segment = 'test'").select(*S, "ymd", F.col("price").alias("actual")))
     out = None
     for variant, use_fx in (("with_fx", True), ("without_fx", False)):
         st = TreeSettings(use_fx=use_fx, use_weather=False)
-        frame, rates, wtab, profile = _inputs(spark, data_dir, st)
-        last = F.max("ymd").over(Window.partitionBy(*S))
-        full = frame.withColumn("_last", last)
-        train = full.where(F.col("ymd") <= F.add_months("_last", -h)).drop("_last")
-        train = panel.eligible(train)
-        feats = panel.build_features(train, st, rates, wtab, profile)
-        model = panel.fit_panel(feats, st)
-        fc = panel.recursive_forecast(model, train, st, rates, wtab, profile, h)
-        actual = cal.monthly_spine(cleaning.observed_prices(read_table(spark, data_dir, "price_obs")))
-        j = fc.join(actual.select(*S, "ymd", F.col("price").alias("actual")), [*S, "ymd"])
+        train, rates, wtab, profile = _inputs(spark, data_dir, st, horizon=h, holdout=h)
+        model = panel.fit_panel(panel.build_features(train, st, rates, wtab, profile), st)
+        ends = (actual.groupBy(*S).agg(F.max("ymd").alias("end"))
+                .join(train.where("price is not null").groupBy(*S).agg(F.max("ymd").alias("last")), S))
+        steps = ends.agg(F.max(F.months_between("end", "last")).cast("int")).first()[0] or h
+        fc = panel.recursive_forecast(model, train, st, rates, wtab, profile, steps)
+        j = fc.join(actual, [*S, "ymd"])
         s = j.groupBy(*S).agg(M.mape("actual", "price").alias("mape"),
                               F.count(F.lit(1)).cast("int").alias("months")).withColumn("variant", F.lit(variant))
         out = s if out is None else out.unionByName(s)
@@ -176,7 +182,7 @@ def feature_setting_search(spark: SparkSession, data_dir: str, h: int = 12, dept
     """
     price_obs = read_table(spark, data_dir, "price_obs")
     st = TreeSettings(trend=2)
-    frame = panel.eligible(panel.history_frame(price_obs, st))
+    frame = panel.history_frame(price_obs, st, min_months=0)
     rates = currency.monthly_median(read_table(spark, data_dir, "fx_rates"))
     # one USD rate per calendar month: bounded by the span of the calendar, not by the data volume
     f = frame.join(F.broadcast(rates.select("ymd", F.col("value_val").alias("ValueVal"))), "ymd", "left")

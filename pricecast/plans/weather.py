@@ -4,7 +4,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricecast.operators import cleaning, weather
+from pricecast.plans.ingest import INGEST_WEATHER_PAGES_SQL
 from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
+from pricecast.sources import feeds
 from pricecast.sources.tables import read_table
 
 S = ["region", "product", "type_price"]
@@ -57,11 +59,32 @@ def price_weather_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = cleaning.observed_prices(read_table(spark, data_dir, "price_obs"))
     st = (cleaning.clean_stations(read_table(spark, data_dir, "stations"))
           .where(F.col("region").isNotNull()).select("region", "station_id"))
-    idx = weather.season_index(_daily(spark, data_dir)).select("station_id", "ymd", "cum_t", "cum_r")
+    reports = read_table(spark, data_dir, "weather_obs").join(st, "station_id", "left_semi")
+    daily = weather.daily_weather(cleaning.clean_weather_obs(reports))
+    # prices are monthly and dated on the first of their month
+    idx = weather.season_index(daily).where(F.dayofmonth("ymd") == 1).select("station_id", "ymd", "cum_t", "cum_r")
     out = prices.join(st, "region", "left").join(idx, ["station_id", "ymd"], "left")
     return out.select(*S, "ymd", "station_id", "price", "cum_t", "cum_r")
 
 
+def station_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station that is listed or reports, with its region and the span of its weather.
+
+    Reports are the distinct times over landed observations and archive pages;
+    those without a value count too. ``sinks.outputs.append_stations`` adds the
+    stations that a station table lacks.
+    """
+    times = (read_table(spark, data_dir, "weather_obs").select("station_id", "utc")
+             .unionByName(feeds.weather_page_rows(read_table(spark, data_dir, "weather_pages")).select("station_id", "utc"))
+             .distinct())
+    seen = times.groupBy("station_id").agg(F.count("utc").alias("reports"), F.to_date(F.min("utc")).alias("first_day"),
+                                           F.to_date(F.max("utc")).alias("last_day"))
+    known = cleaning.clean_stations(read_table(spark, data_dir, "stations")).withColumn("listed", F.lit(True))
+    return known.join(seen, "station_id", "full").select(
+        "station_id", "region", "city", F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("reports", F.lit(0)).alias("reports"), "first_day", "last_day")
+
+
 def station_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per station and month with duplicate, sensor-code and late-landing counts."""
     return weather.report_counts(read_table(spark, data_dir, "weather_obs"),
@@ -96,6 +119,17 @@ SELECT station_id,
 FROM stations GROUP BY station_id
 """
 
+# Reference SQL (DuckDB): listed and reporting stations with the span of their reports.
+STATION_REGISTER_SQL = INGEST_WEATHER_PAGES_SQL.replace("SELECT station_id, utc, t, r, s FROM pv WHERE rn = 1", "") + r"""
+, times AS (SELECT station_id, utc FROM weather_obs UNION SELECT station_id, utc FROM pv),
+seen AS (SELECT station_id, count(*) AS reports, CAST(min(utc) AS DATE) AS first_day, CAST(max(utc) AS DATE) AS last_day
+         FROM times GROUP BY station_id),
+known AS (""" + CLEAN_STATIONS_SQL + """)
+SELECT coalesce(k.station_id, s.station_id) AS station_id, region, city, k.station_id IS NOT NULL AS listed,
+       coalesce(reports, 0) AS reports, first_day, last_day
+FROM known k FULL JOIN seen s ON k.station_id = s.station_id
+"""
+
 WEATHER_DAILY_SQL = "WITH " + CLEAN_WEATHER_CTE + "SELECT * FROM daily"
 
 WEATHER_DOY_CLIMATOLOGY_SQL = "WITH " + CLEAN_WEATHER_CTE + """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pricecast.session import path_exists
 from pricecast.sinks.tables import stamped, upsert, wide_vector, write_table
 
 SERIES = ["region", "product", "type_price"]
@@ -64,3 +65,22 @@ def write_forecast_run(spark: SparkSession, run: DataFrame, path: str) -> None:
         rows.write.mode("overwrite").partitionBy("run_id").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def append_orders(spark: SparkSession, orders: DataFrame, path: str) -> None:
+    """Add the orders of a search to the stored orders; a run id written again replaces its rows of the same series."""
+    upsert(spark, stamped(orders), path, ["run_id", *SERIES, "criterion"], ["written_at"], ["run_id"])
+
+
+def write_screened(screened: DataFrame, history_path: str, quarantine_path: str) -> None:
+    """Write suspect prices to a quarantine table and the others as the history for models (both are replaced)."""
+    write_table(screened.where("suspect").drop("suspect"), quarantine_path)
+    write_table(screened.where("not suspect").select(*SERIES, "ymd", "price"), history_path)
+
+
+def append_stations(spark: SparkSession, register: DataFrame, path: str) -> None:
+    """Add the stations that the table at ``path`` lacks; a rerun adds none twice."""
+    new = register.select("station_id", "region", "city")
+    if path_exists(spark, path):
+        new = new.join(spark.read.parquet(path).select("station_id"), "station_id", "left_anti")
+    write_table(new, path, mode="append")

@@ -24,12 +24,8 @@ class GridLayout:
     period_pattern: str = r"^dim(\d{4})_(\d+)$"
 
 
-def grid_cells(docs: DataFrame, period_codes: DataFrame, layout: GridLayout = GridLayout()) -> DataFrame:
-    """Every price cell of every grid document, parsed or not.
-
-    Columns: doc_id, fetched_at, region, product, ymd, text, price (null when
-    the text is empty, '-' or unparsable), known_period.
-    """
+def grid_objects(docs: DataFrame, layout: GridLayout = GridLayout()) -> DataFrame:
+    """Every region-product object of every grid document, with its price cells as the map ``cells``."""
     j = docs.select("doc_id", "layout", "fetched_at",
                     F.from_json("body", "struct<results: array<map<string,string>>>").alias("j"))
     objs = j.select("doc_id", "layout", "fetched_at", F.explode("j.results").alias("o"))
@@ -37,17 +33,23 @@ def grid_cells(docs: DataFrame, period_codes: DataFrame, layout: GridLayout = Gr
     for lay, key in layout.product_keys.items():
         expr = F.col("o").getItem(key)
         prod = F.when(F.col("layout") == lay, expr) if prod is None else prod.when(F.col("layout") == lay, expr)
+    return objs.select("doc_id", "fetched_at", clean_name(F.col("o").getItem(layout.region_key)).alias("region"),
+                       clean_name(prod).alias("product"),
+                       F.map_filter("o", lambda k, v: k.rlike(layout.period_pattern)).alias("cells"))
+
+
+def grid_cells(docs: DataFrame, period_codes: DataFrame, layout: GridLayout = GridLayout()) -> DataFrame:
+    """Every price cell of every grid document, parsed or not.
+
+    Columns: doc_id, fetched_at, region, product, ymd, text, price (null when
+    the text is empty, '-' or unparsable), known_period.
+    """
     pat = layout.period_pattern
-    cells = objs.select(
-        "doc_id", "fetched_at",
-        clean_name(F.col("o").getItem(layout.region_key)).alias("region"),
-        clean_name(prod).alias("product"),
-        F.explode(F.map_filter("o", lambda k, v: k.rlike(pat))).alias("key", "text"))
+    cells = grid_objects(docs, layout).select("doc_id", "fetched_at", "region", "product", F.explode("cells").alias("key", "text"))
     codes = period_codes.select(F.col("period_code").alias("_code"), F.col("month").alias("_month"))
     cells = (cells.withColumn("_year", F.regexp_extract("key", pat, 1).cast("int"))
              .withColumn("_code", F.regexp_extract("key", pat, 2).try_cast("bigint"))
-             # the period dictionary has one row per period code of the feed (12)
-             .join(F.broadcast(codes), "_code", "left"))
+             .join(codes, "_code", "left"))
     return cells.select(
         "doc_id", "fetched_at", "region", "product",
         F.make_date("_year", "_month", F.lit(1)).alias("ymd"), "text",

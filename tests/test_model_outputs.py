@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.plans import evaluation, prices, sarima, series_models, trees
+from pricecast.plans import analysis, evaluation, prices, sarima, series_models, trees
+from pricecast.sinks.outputs import append_orders
+from pricecast.sources.tables import read_table
 
 S = ["region", "product", "type_price"]
 
@@ -115,3 +117,43 @@ def test_linear_forecast_matches_brute_force(spark, small_dir):
     # features come from two engines whose sums may differ in the last bits
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6), k
+
+
+def test_back_tests_keep_every_series(spark, small_dir):
+    pairs = analysis.stored_orders_attach(spark, small_dir)
+    series = pairs.select(*S).distinct().count()
+    months = prices.monthly_spine_interpolated(spark, small_dir)
+    want = pairs.where("criterion = 'aic'").select(*S, "run_id").join(months, S).count()
+    assert sarima.sarima_in_sample(spark, small_dir).count() == want
+    long_enough = months.groupBy(*S).count().where("count > 12").join(pairs, S, "left_semi").count()
+    assert series_models.hybrid_forecast(spark, small_dir).count() == long_enough
+    scan = sarima.exog_lag_scan(spark, small_dir)
+    assert scan.count() == 19 * series
+
+
+def test_bounded_search_prefers_fewer_terms_under_stricter_criteria(spark, small_dir, tmp_path):
+    found = sarima.order_search_bounded(spark, small_dir, bounds=(3, 2, 2, 2, 1, 1, 2)).cache()
+    rows = found.withColumn("terms", F.expr("p + q + sp + sq")).collect()
+    sizes = {}
+    for r in rows:
+        assert (r["ss"] == 0) == (r["sp"] == r["sd"] == r["sq"] == 0) and r["ss"] in (0, 12)
+        sizes.setdefault(tuple(r[c] for c in S), {})[r["criterion"]] = r["terms"]
+    assert sizes and all(len(v) == 3 for v in sizes.values())
+    assert sum(v["bic"] <= v["aic"] for v in sizes.values()) == len(sizes)
+    assert sarima.order_search_bounded(spark, small_dir, bounds=(3, 2, 0, 2, 1, 1, 2)).count() == 0
+    path = str(tmp_path / "orders")
+    for _ in range(2):
+        append_orders(spark, found, path)
+    assert spark.read.parquet(path).count() == len(rows)
+
+
+def test_variant_errors_ignore_holdout_prices_in_training(spark, small_dir):
+    from pricecast.operators import panel
+    price_obs = read_table(spark, small_dir, "price_obs")
+    ends = prices.monthly_spine_interpolated(spark, small_dir).groupBy(*S).agg(F.max("ymd").alias("end")).collect()
+    last = max(r["end"] for r in ends)
+    changed = price_obs.withColumn("price", F.when(F.col("ymd") == F.lit(last), F.col("price") * 3).otherwise(F.col("price")))
+    frames = [panel.history_frame(p, panel.TreeSettings(), holdout=12).orderBy(*S, "ymd").toPandas() for p in (price_obs, changed)]
+    pd.testing.assert_frame_equal(*frames)
+    compared = trees.fx_variant_compare(spark, small_dir).collect()
+    assert compared and all(r["months"] == 12 and r["mape"] >= 0 for r in compared)

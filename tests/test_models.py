@@ -12,6 +12,7 @@ import pytest
 from pricecast.operators import arima_core as core
 from pricecast.operators import correlation, trend
 from pricecast.operators.boosting import SeriesBooster, cv_rounds, fill_missing
+from pricecast.operators.calendar import monthly_spine
 from pricecast.operators.linear import fit_predict
 
 KEY = ("Region A", "Potatoes, 1 kg", "official")
@@ -196,3 +197,25 @@ def test_linear_matches_lstsq():
     Xn = np.column_stack([X, np.full(30, np.nan)])  # an all-missing feature is dropped
     np.testing.assert_allclose(fit_predict(Xn, y, np.column_stack([Xt, np.zeros(5)])),
                                fit_predict(X, y, Xt), atol=1e-9)
+
+
+def test_round_selection_goes_on_through_long_flat_stretches():
+    # Made-up data: the test error rises first and is least once the trees have learned the rare step.
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(60, 2))
+    y = (X[:, 0] > 1.2) * 5.0 + rng.normal(scale=0.3, size=60)
+    folds = np.arange(60) % 4
+    curve, best = cv_rounds(X, y, folds, 300, depth=1, eta=0.02)
+    errors = []
+    for k in range(4):
+        b = SeriesBooster(depth=1, rounds=300, eta=0.02).fit(X[folds != k], y[folds != k])
+        errors.append(np.sqrt(np.mean((b.predict(X[folds == k]) - y[folds == k]) ** 2)))
+    assert curve[-1] == pytest.approx(np.mean(errors)) and best == np.argmin(curve) + 1
+
+
+def test_calendar_takes_the_first_of_several_dates_in_a_month(spark):
+    # Made-up weekly quotes.
+    rows = [(*KEY, dt.date(2020, 1, 6), 10.0), (*KEY, dt.date(2020, 1, 20), 90.0), (*KEY, dt.date(2020, 3, 2), 14.0)]
+    observed = spark.createDataFrame(rows, "region string, product string, type_price string, ymd date, price double")
+    got = [(r["ymd"], r["price"], r["observed"]) for r in monthly_spine(observed).orderBy("ymd").collect()]
+    assert got == [(dt.date(2020, 1, 1), 10.0, True), (dt.date(2020, 2, 1), 12.0, False), (dt.date(2020, 3, 1), 14.0, True)]

@@ -12,6 +12,9 @@ CASES = {
     "clean_price_history": (prices.clean_price_history, prices.CLEAN_PRICE_HISTORY_SQL),
     "series_inventory": (prices.series_inventory, prices.SERIES_INVENTORY_SQL),
     "price_series_scan": (prices.price_series_scan, prices.PRICE_SERIES_SCAN_SQL),
+    "price_spike_screen": (prices.price_spike_screen, prices.PRICE_SPIKE_SCREEN_SQL),
+    "grid_feed_gaps": (ingest.grid_feed_gaps, ingest.GRID_FEED_GAPS_SQL),
+    "station_register": (weather.station_register, weather.STATION_REGISTER_SQL),
     "skip_series_head": (prices.skip_series_head, prices.SKIP_SERIES_HEAD_SQL),
     "boxcox_series": (prices.boxcox_series, prices.BOXCOX_SERIES_SQL),
     "monthly_spine_interpolated": (prices.monthly_spine_interpolated, prices.MONTHLY_SPINE_INTERPOLATED_SQL),
