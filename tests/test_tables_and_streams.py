@@ -158,3 +158,23 @@ def test_corrected_lower_values_replace_old_ones(spark, tmp_path):
         outputs.append_forecasts(spark, band, str(tmp_path / "bands"), "m")
     for name, column in (("facts", "price"), ("rates", "value_val"), ("weather", "t"), ("bands", "mean")):
         assert [r[column] for r in spark.read.parquet(str(tmp_path / name)).collect()] == [5.0], name
+
+
+def test_station_table_gets_each_station_once(spark, tmp_path):
+    # Made-up stations.
+    from pricecast.sinks.outputs import append_stations
+    schema, path = "station_id string, region string, city string", str(tmp_path / "stations")
+    append_stations(spark, spark.createDataFrame([("a", "North", "X")], schema), path)
+    for _ in range(2):
+        append_stations(spark, spark.createDataFrame([("a", "North", "X"), ("b", None, None)], schema), path)
+    assert sorted(r[0] for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
+def test_suspect_prices_go_to_quarantine(spark, small_dir, tmp_path):
+    from pricecast.plans.prices import price_spike_screen
+    from pricecast.sinks.outputs import write_screened
+    screened = price_spike_screen(spark, small_dir, factor=2.0)
+    history, quarantine = str(tmp_path / "history"), str(tmp_path / "quarantine")
+    write_screened(screened, history, quarantine)
+    kept, suspects = spark.read.parquet(history).count(), spark.read.parquet(quarantine).count()
+    assert suspects == screened.where("suspect").count() and kept + suspects == screened.count()
