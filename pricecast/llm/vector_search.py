@@ -99,10 +99,13 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
     sample_ids = sample["vec_id"].to_numpy()
     sample_x = np.stack(sample["vector"].to_numpy()).astype(np.float64)
     lifted = _lift(sample_x, top)
-    pivots = lifted[:n_pivots]
+    # Of equal pivots only the first would get points.
+    pivots = lifted[np.sort(np.unique(sample_x, axis=0, return_index=True)[1])[:n_pivots]]
     from_pivots = _distances(lifted, pivots)
     nearest, distance = from_pivots.argmin(axis=1), from_pivots.min(axis=1)
-    edges = np.array([np.quantile(distance[nearest == p], np.arange(1, n_rings) / n_rings) for p in range(len(pivots))])
+    # Rounding can leave a pivot beside another one without sample rows.
+    edges = np.array([np.quantile(own if len(own := distance[nearest == p]) else [0.0], np.arange(1, n_rings) / n_rings)
+                      for p in range(len(pivots))])
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

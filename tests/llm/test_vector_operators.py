@@ -61,6 +61,21 @@ def test_search_matches_brute_force(spark, vectors, monkeypatch):
     assert vector_search.largest_inner_products(few.limit(0), few).count() == 0
 
 
+def test_search_among_equal_vectors(spark):
+    x = np.random.default_rng(5).integers(-9, 10, (300, 8))
+    x[::3] = x[0]
+    x[1::30] = x[0] + np.eye(8, dtype=int)[0]
+    points = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id bigint, vector array<int>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in
+           vector_search.largest_inner_products(points, points.where("vec_id % 10 < 2")).collect()}
+    want = {}
+    for q in range(300):
+        if q % 10 < 2:
+            best = sorted((-int(x[q] @ v), k) for k, v in enumerate(x) if k != q)[:5]
+            want |= {(q, rank): (k, -s) for rank, (s, k) in enumerate(best, 1)}
+    assert got == want
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5], list(range(40)), [70_000, 1, 70_000]])
 def test_wavelet_small(values):
     matrix, about = WaveletMatrix.from_bytes(WaveletMatrix.build(np.array(values, dtype=np.uint32)).to_bytes({"x": 1}))
