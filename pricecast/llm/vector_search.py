@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pricecast.llm.staging import stage
 
 BLOCK_ROWS = 16_384
+QUERY_ROWS = 32_768
 SLICE_ROWS = 1_024
+VISIT_ROWS = 8_192
 _SLACK = 1e-6
 
 
@@ -38,18 +40,36 @@ def _top(scores: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return scores[row[chosen], at[chosen]], names[row[chosen], at[chosen]]
 
 
+def _repeated(times: np.ndarray, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each index of ``times`` that often, with a count from 0 beside it, in parts of up to ``rows``."""
+    ends = np.cumsum(times)
+    for start in range(0, int(times.sum()), rows):
+        at = np.arange(start, min(start + rows, ends[-1]))
+        index = np.searchsorted(ends, at, side="right")
+        yield index, at - ends[index] + times[index]
+
+
 def _search(points: pd.DataFrame, queries: pd.DataFrame, k: int, top: float) -> pd.DataFrame:
-    """Best ``k`` points of one index block for each query that visits it.
+    """Best ``k`` points of one index block for each query of one query block that visits it.
 
-    Points are sorted by distance to their pivot and read in slices, nearest to
-    the query's own distance first. A slice is skipped for queries whose distance
-    to the pivot differs from it by more than that to their k-th best so far.
+    Queries are scored in slices of similar distance to the pivot, so that memory
+    for scores doesn't grow with their number.
     """
     if not len(points) or not len(queries):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-    points = points.sort_values(["radius", "vec_id"])
+    points, queries = points.sort_values(["radius", "vec_id"]), queries.sort_values(["away", "query_id"])
     ids, radius = points["vec_id"].to_numpy(), points["radius"].to_numpy()
     x = np.stack(points["vector"].to_numpy()).astype(np.float64)
+    return pd.concat([_search_slice(ids, radius, x, queries[s:s + SLICE_ROWS], k, top) for s in range(0, len(queries), SLICE_ROWS)])
+
+
+def _search_slice(ids: np.ndarray, radius: np.ndarray, x: np.ndarray, queries: pd.DataFrame, k: int, top: float) -> pd.DataFrame:
+    """Best ``k`` of the points ``x``, sorted by distance to their pivot, for each query.
+
+    Points are read in slices, nearest to the queries' own distance first. A slice
+    is skipped for queries whose distance to the pivot differs from it by more than
+    that to their k-th best so far.
+    """
     q = np.stack(queries["vector"].to_numpy()).astype(np.float64)
     q_ids, away = queries["query_id"].to_numpy(), queries["away"].to_numpy()
     reach2 = np.einsum("ij,ij->i", q, q) + top
@@ -82,7 +102,8 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
     by its nearest pivot and its distance to it, in a space where the largest inner
     product is the smallest distance. Rings of that order are cut into blocks of
     about ``BLOCK_ROWS``; a query visits those that the triangle inequality cannot
-    rule out.
+    rule out. Queries are cut into blocks of about ``QUERY_ROWS``, and each meets its
+    own copy of the points, so no task holds all queries.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller vec_id. A row never matches its own vec_id; fewer than ``k`` points give
@@ -125,9 +146,7 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
     blocks = dict(zip(ring_ids.tolist(), ring_blocks.tolist()))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(s, SLICE_ROWS) for b in batches for s in range(0, b.num_rows, SLICE_ROWS)):
             ids = batch.column("vec_id").to_numpy()
             q = np.array(batch.column("vector").to_pylist(), dtype=np.float64)
             score = q @ sample_x.T
@@ -136,20 +155,23 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
             bound = np.sqrt(np.maximum(np.einsum("ij,ij->i", q, q) + top - 2 * floor, 0)) + _SLACK
             away = _distances(np.column_stack([q, np.zeros(len(q))]), pivots)[:, ring_ids // n_rings]
             row, ring = np.nonzero(np.maximum(low - away, away - high) <= bound[:, None])
-            again = ring_blocks[ring]
-            row, ring, start = np.repeat(row, again), np.repeat(ring, again), np.repeat(np.cumsum(again) - again, again)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), batch.column("vector").take(pa.array(row)), pa.array(ring_ids[ring].astype(np.int32)),
-                 pa.array((np.arange(len(row)) - start).astype(np.int32)), pa.array(away[row, ring]), pa.array(floor[row])],
-                ["query_id", "vector", "ring", "block", "away", "floor"])
-
-    visits = queries.mapInArrow(visit, "query_id bigint, vector array<int>, ring int, block int, away double, floor double")
+            for at, block in _repeated(ring_blocks[ring], VISIT_ROWS):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row[at]]), batch.column("vector").take(pa.array(row[at])), pa.array(ring_ids[ring[at]].astype(np.int32)),
+                     pa.array(block.astype(np.int32)), pa.array(away[row[at], ring[at]]), pa.array(floor[row[at]])],
+                    ["query_id", "vector", "ring", "block", "away", "floor"])
+
+    query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
+    visits = (queries.mapInArrow(visit, "query_id bigint, vector array<int>, ring int, block int, away double, floor double")
+              .withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")))
     n_blocks = F.lit(1)
     for ring, n in blocks.items():
         if n > 1:
             n_blocks = F.when(F.col("ring") == ring, F.lit(n)).otherwise(n_blocks)
-    placed = keyed.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
-    found = (placed.groupBy("ring", "block").cogroup(visits.groupBy("ring", "block"))
+    placed = (keyed.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
+              .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    keys = ["ring", "block", "query_block"]
+    found = (placed.groupBy(*keys).cogroup(visits.groupBy(*keys))
              .applyInPandas(lambda x, q: _search(x, q, k, top), "query_id bigint, vec_id bigint, score bigint"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

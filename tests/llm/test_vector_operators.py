@@ -76,6 +76,25 @@ def test_search_among_equal_vectors(spark):
     assert got == want
 
 
+def test_search_cuts_queries_into_blocks(spark, vectors, monkeypatch):
+    search = vector_search._search
+
+    def bounded(points, queries, *rest):
+        assert len(queries) <= 100, "too many queries in one task"
+        return search(points, queries, *rest)
+
+    points = vector_search.quantized(spark.createDataFrame(vectors, VECTORS))
+    whole = vector_search.largest_inner_products(points, points).collect()
+    monkeypatch.setattr(vector_search, "_search", bounded)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 60)
+    monkeypatch.setattr(vector_search, "VISIT_ROWS", 7)
+    assert sorted(vector_search.largest_inner_products(points, points, n_pivots=2).collect()) == sorted(whole)
+    parts = list(vector_search._repeated(np.array([3, 1, 6]), 4))
+    assert [len(index) for index, _ in parts] == [4, 4, 2]
+    assert np.concatenate(parts, axis=1).tolist() == [[0, 0, 0, 1, 2, 2, 2, 2, 2, 2], [0, 1, 2, 0, 0, 1, 2, 3, 4, 5]]
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5], list(range(40)), [70_000, 1, 70_000]])
 def test_wavelet_small(values):
     matrix, about = WaveletMatrix.from_bytes(WaveletMatrix.build(np.array(values, dtype=np.uint32)).to_bytes({"x": 1}))
