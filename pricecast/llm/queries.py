@@ -25,15 +25,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens by source, language and tokenizer version after landing all documents and withdrawing the toxic ones.
+    """Tokens of all documents by source, language and tokenizer version, kept up to date by batches of signed changes.
 
-    The withdrawal is a second batch of signed changes, not a recount.
+    Documents labelled toxic are withdrawn for review, come back without a count,
+    and are then revised to their count, so the totals equal a full recount.
     """
     counts = stage(token_rollups.count_documents(read_table(spark, data_dir, "documents"), "byte_bpe_50k"), "document-counts")
     toxic = read_table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+    reviewed = stage(counts.join(toxic, "doc_id", "left_semi"), "reviewed-counts")
+    uncounted = reviewed.withColumn("n_tokens", F.lit(None).cast("bigint"))
     path = new_run_dir(spark, "token-rollup")
     token_rollups.commit_batch(token_rollups.signed_changes(None, counts), path, "landed")
-    token_rollups.commit_batch(token_rollups.signed_changes(counts.join(toxic, "doc_id", "left_semi"), None), path, "toxic withdrawn")
+    token_rollups.commit_batch(token_rollups.signed_changes(reviewed, None), path, "toxic withdrawn")
+    token_rollups.commit_batch(token_rollups.signed_changes(None, uncounted), path, "put back")
+    token_rollups.commit_batch(token_rollups.signed_changes(uncounted, reviewed), path, "counts revised")
     return token_rollups.token_totals(spark, path)
 
 

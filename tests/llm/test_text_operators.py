@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from pricecast.llm import mixing, packing, sharding, simhash, token_files, token_rollups, toxicity, warc
+from pricecast.llm import mixing, packing, queries, sharding, simhash, token_files, token_rollups, toxicity, warc
 from pricecast.llm.tokens import default_tokenizer, encoder
 from pricecast.session import new_run_dir
 
@@ -206,6 +206,17 @@ def test_rollup_counts_each_batch_once(spark, crowded, tokenizer):
     assert totals() == expected(revised.collect())
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_token_totals_equal_a_recount(spark, folder, request, tokenizer):
+    data_dir = request.getfixturevalue(folder)
+    want = defaultdict(lambda: [0, 0])
+    for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect():
+        want[r.source, r.lang][0] += 1
+        want[r.source, r.lang][1] += len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)
+    got = {(r.source, r.lang): [r.documents, r.tokens] for r in queries.token_totals(spark, data_dir).collect()}
+    assert got == want
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "made-up page " * 50
     pages = [(k, f"http://example.com/{k}", h) for k, h in enumerate(["", None, "short", "short", long, long, "é" * 60, "\r\n\r\n" * 30, "x" * 3_000_000])]
