@@ -3,8 +3,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricecast.llm import (embedding_dedup, mixing, packing, sharding, simhash, token_files, token_rollups, toxicity,
-                           vector_search, warc)
+from pricecast.llm import (divergence, embedding_dedup, merkle, mixing, packing, quality, sharding, simhash, token_files, token_rollups,
+                           toxicity, vector_search, warc)
 from pricecast.llm.staging import stage
 from pricecast.session import new_run_dir
 from pricecast.sources.tables import read_table
@@ -86,3 +86,28 @@ def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others, on components scaled to integers."""
     points = vector_search.quantized(read_table(spark, data_dir, "embeddings"))
     return vector_search.largest_inner_products(points, points.where("vec_id % 50 = 0"), k=5)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels; ``held_out`` marks the other third."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents")
+    measured = stage(docs.select("doc_id", quality.statistics("text").alias("stats")), "text-statistics")
+    model = quality.train(measured, read_table(spark, data_dir, "labels").where(~held_out))
+    return (measured.select("doc_id", held_out.alias("held_out"), quality.quality("stats", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from the other sources of its language, and its ten most telling words."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash tree of all documents, with proofs for each.
+
+    As a drill, every fifth document or so is checked as if its text had lost its
+    capitals; its proof fails unless it has none.
+    """
+    drilled = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return merkle.manifest(read_table(spark, data_dir, "documents"), drilled)
