@@ -7,6 +7,7 @@ from pricecast.llm.sharding import numbered
 from pricecast.llm.staging import stage
 
 WIDTH = 16
+WHOLE = -1  # number of the tree whose leaves are the subroots; sources count from 0
 LEAF_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
@@ -25,34 +26,34 @@ def leaves(docs: DataFrame, tampered: Column) -> DataFrame:
     return rows.withColumn("altered", F.coalesce("altered", "leaf"))
 
 
+def _above(size: str) -> Column:
+    """Number of parents of ``size`` nodes."""
+    return F.expr(f"({size} + {WIDTH - 1}) div {WIDTH}")
+
+
 def _runs(nodes: DataFrame) -> DataFrame:
-    """Parents of ``nodes`` (``tree``, ``place``, ``hash``): every ``WIDTH`` consecutive ones of a tree, hashed in order."""
+    """Parents of ``nodes`` (``tree``, ``size``, ``place``, ``hash``): every ``WIDTH`` consecutive ones of a tree, hashed in order."""
     members = F.sort_array(F.collect_list(F.struct("place", "hash")))  # at most WIDTH
-    runs = nodes.groupBy("tree", F.expr(f"place div {WIDTH}").alias("place")).agg(members.alias("members"))
-    return runs.select("tree", "place", F.col("members.hash").alias("members")).withColumn("hash", F.sha2(F.concat_ws("", "members"), 256))
+    runs = nodes.groupBy("tree", "size", F.expr(f"place div {WIDTH}").alias("place")).agg(members.alias("members"))
+    return runs.select("tree", _above("size").alias("size"), "place", F.col("members.hash").alias("members"),
+                       F.sha2(F.concat_ws("", "members.hash"), 256).alias("hash"))
 
 
-def _build(nodes: DataFrame, sizes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _build(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """All levels above ``nodes`` and the last node of each tree (``tree``, ``level``, ``hash``).
 
-    ``sizes`` has the number of nodes of each ``tree``. A tree grows until one node remains.
+    ``size`` is the number of nodes of a ``tree``, which grows until one node remains.
     """
-    levels, tops, level = [], [], 0
-    left = nodes.join(sizes, "tree")
+    levels, top, level = [], None, 0
     while True:
-        tops.append(left.where("size = 1").select("tree", F.lit(level).alias("level"), "hash"))
-        more = left.where("size > 1")
-        if more.isEmpty():
-            break
+        last = nodes.where("size = 1").select("tree", F.lit(level).alias("level"), "hash")
+        top = last if top is None else top.unionByName(last)
+        nodes = nodes.where("size > 1")
+        if nodes.isEmpty():
+            return levels, top
         level += 1
-        built = stage(_runs(more), "tree-level")
-        levels.append(built.withColumn("level", F.lit(level)))
-        sizes = sizes.where("size > 1").withColumn("size", F.expr(f"(size + {WIDTH - 1}) div {WIDTH}"))
-        left = built.select("tree", "place", "hash").join(sizes, "tree")
-    top = tops[0]
-    for more in tops[1:]:
-        top = top.unionByName(more)
-    return levels, top
+        nodes = stage(_runs(nodes), "tree-level")
+        levels.append(nodes.select("tree", "place", "members", F.lit(level).alias("level")))
 
 
 def _node(tree: Column, level: Column, place: Column) -> Column:
@@ -60,25 +61,28 @@ def _node(tree: Column, level: Column, place: Column) -> Column:
 
 
 CLIMB_SQL = """
-WITH RECURSIVE climb (row, parent, position, folded, siblings) AS (
-  SELECT row, parent, position, folded, CAST('' AS BINARY) FROM {start}
+WITH RECURSIVE climb (run, parent, position, folded, siblings) AS (
+  SELECT run, parent, position, folded, CAST('' AS BINARY) FROM {start}
   UNION ALL
-  SELECT c.row, n.parent, n.position,
-         sha2(concat_ws('', slice(n.members, 1, c.position), c.folded, slice(n.members, c.position + 2, 16)), 256),
+  SELECT c.run, n.parent, n.position,
+         transform(c.folded, f -> sha2(concat_ws('', slice(n.members, 1, c.position), f, slice(n.members, c.position + 2, 16)), 256)),
          concat(c.siblings, unhex(concat_ws('', slice(n.members, 1, c.position), slice(n.members, c.position + 2, 16))))
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT row, folded AS folded_root, sha2(lower(hex(siblings)), 256) AS proof_sha256 FROM climb WHERE parent IS NULL
+SELECT run, folded, siblings FROM climb WHERE parent IS NULL
 """
 
 
 def _climb(spark: SparkSession, start: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Fold every row of ``start`` with its siblings up to the root, one tree level per step of a recursive query."""
+    """Fold all leaves of every run of ``start`` with their siblings up to the root, one level per step of a recursive query.
+
+    Leaves of a run share all siblings above it, so these are kept once per run.
+    """
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")  # rows are documents times levels
+    spark.conf.set(limit, "-1")  # the query makes a row for each run and level
     try:
-        return stage(spark.sql(CLIMB_SQL, start=start, nodes=nodes), "proofs")
+        return stage(spark.sql(CLIMB_SQL, start=start, nodes=nodes), "climbed")
     finally:
         spark.conf.set(limit, before)
 
@@ -98,38 +102,47 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     rows = numbered(leaves(docs, tampered), ["source", "doc_id", "leaf"])
     sources = rows.groupBy("source").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     sources = stage(numbered(sources, ["source"], "tree"), "trees")
-    placed = stage(rows.join(sources.select(F.col("source").alias("_s"), "tree", "first"), F.col("source").eqNullSafe(F.col("_s")))
-                   .select("row", "doc_id", "leaf", "altered", "tree", (F.col("row") - F.col("first")).alias("place")), "leaves")
-
-    inner, subroots = _build(placed.select("tree", "place", F.col("leaf").alias("hash")), sources.select("tree", "size"))
+    placed = rows.join(sources.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
+    place = F.col("row") - F.col("first")
+    members = F.sort_array(F.collect_list(F.struct(place.alias("place"), "doc_id", "leaf", "altered")))  # at most WIDTH
+    runs = placed.groupBy("tree", "size", F.floor(place / WIDTH).alias("place")).agg(members.alias("docs"))
+    joined = F.sha2(F.concat_ws("", "docs.leaf"), 256)
+    runs = stage(runs.withColumn("hash", F.when(F.col("size") > 1, joined).otherwise(F.col("docs")[0]["leaf"])), "runs")
+
+    inner, subroots = _build(runs.select("tree", _above("size").alias("size"), "place", "hash"))
     subroots = stage(subroots, "subroots")
-    whole = F.lit(-1).cast("long")  # the tree of subroots
-    outer, root = _build(subroots.select(whole.alias("tree"), F.col("tree").alias("place"), "hash"),
-                         subroots.groupBy(whole.alias("tree")).agg(F.count("*").alias("size")))
-    root = root.first()
-    if root is None:
-        root = {"level": 0, "hash": None}
-
-    # A subroot continues as the leaf of the upper tree that stands at its source's place.
-    heights = subroots.select("tree", F.col("level").alias("height"), F.col("hash").alias("subroot"))
-    at_top = F.col("level") == F.col("height")
+    outer, root = _build(subroots.select(F.lit(WHOLE).cast("long").alias("tree"), F.lit(subroots.count()).alias("size"),
+                                         F.col("tree").alias("place"), "hash"))
+    found = root.first()
+    top, root = (found["level"], found["hash"]) if found else (0, None)
 
-    def link(nodes: DataFrame) -> DataFrame:
-        tree, level, place = (F.when(at_top, v).otherwise(F.col(c)) for c, v in
-                              (("tree", whole), ("level", F.lit(0)), ("place", F.col("tree"))))
-        up = _node(tree, level + 1, F.floor(place / WIDTH))
-        last = (tree == whole) & (level == root["level"])
-        return nodes.withColumns({"parent": F.when(~last, up), "position": F.pmod(place, F.lit(WIDTH)).cast("int")})
+    # A subroot continues as the node of the upper tree that stands at its source's place.
+    heights = subroots.select("tree", F.col("level").alias("height"), F.col("hash").alias("subroot"))
 
-    nodes = None
+    def linked(nodes: DataFrame) -> DataFrame:
+        ends = F.col("level") == F.col("height")
+        tree = F.when(ends, F.lit(WHOLE)).otherwise(F.col("tree"))
+        level = F.when(ends, F.lit(0)).otherwise(F.col("level"))
+        place = F.when(ends, F.col("tree")).otherwise(F.col("place"))
+        parent = F.when((tree != WHOLE) | (level != top), _node(tree, level + 1, F.floor(place / WIDTH)))
+        return nodes.join(heights, "tree", "left").withColumns({
+            "node": _node(F.col("tree"), F.col("level"), F.col("place")), "parent": parent,
+            "position": F.pmod(place, F.lit(WIDTH)).cast("int")})
+
+    nodes = spark.createDataFrame([], "tree bigint, place bigint, members array<string>, level int")
     for built in [*inner, *outer]:
-        nodes = built if nodes is None else nodes.unionByName(built)
-    start = link(placed.withColumn("level", F.lit(0)).join(heights, "tree"))
-    if nodes is None:  # a single document at most: its leaf is the root
-        nodes = spark.createDataFrame([], "tree bigint, level int, place bigint, members array<string>, hash string")
-    nodes = stage(link(nodes.join(heights, "tree", "left")).select(
-        _node(F.col("tree"), F.col("level"), F.col("place")).alias("node"), "parent", "position", "members"), "nodes")
-    proofs = _climb(spark, start.select("row", "parent", "position", F.col("altered").alias("folded")), nodes)
-    return (start.select("row", "doc_id", "leaf", "subroot").join(proofs, "row")
-            .select("doc_id", "leaf", "subroot", F.lit(root["hash"]).alias("root"), "proof_sha256", "folded_root",
-                    (F.col("folded_root") == F.lit(root["hash"])).alias("verified")))
+        nodes = nodes.unionByName(built)
+    nodes = stage(linked(nodes).select("node", "parent", "position", "members"), "nodes")
+
+    def fold(doc: Column, k: Column) -> Column:
+        return F.sha2(F.concat_ws("", F.slice("docs.leaf", F.lit(1), k), doc["altered"], F.slice("docs.leaf", k + 2, F.lit(WIDTH))), 256)
+
+    start = linked(runs.withColumn("level", F.lit(0)))
+    folded = F.when(F.col("size") > 1, F.transform("docs", fold)).otherwise(F.col("docs.altered"))
+    climbed = _climb(spark, start.select(F.col("node").alias("run"), "parent", "position", folded.alias("folded")), nodes)
+    leaf = (start.select(F.col("node").alias("run"), "subroot", "docs").join(climbed, "run")
+            .select("subroot", "docs", "folded", "siblings", F.posexplode("docs").alias("k", "doc")))
+    siblings = F.concat_ws("", F.slice("docs.leaf", F.lit(1), F.col("k")), F.slice("docs.leaf", F.col("k") + 2, F.lit(WIDTH)), F.lower(F.hex("siblings")))
+    return (leaf.withColumn("folded_root", F.col("folded")[F.col("k")])
+            .select("doc.doc_id", "doc.leaf", "subroot", F.lit(root).alias("root"), F.sha2(siblings, 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.lit(root)).alias("verified")))
