@@ -28,11 +28,12 @@ def spread_groups(df: DataFrame, keys: Sequence[str], per_core: int = 2) -> Data
     return df.repartition(task_slots(df, per_core), *keys)
 
 
-def stable_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def stable_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int = 16) -> DataFrame:
     """Fix which rows share a partition and their order inside it.
 
     Learners that sample per partition (tree split candidates) then see the
-    same rows in the same order on every run, so a fixed seed gives the same
-    model; shuffle output alone arrives in no fixed order.
+    same rows in the same order on every run and every cluster, so a fixed seed
+    gives the same model; shuffle output alone arrives in no fixed order. Another
+    number of ``partitions`` may give another model.
     """
-    return df.repartition(task_slots(df, per_core=1), *keys).sortWithinPartitions(*keys, *order)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order)

@@ -81,3 +81,32 @@ def detrend(rows: DataFrame, degree: int = 2, value: str = "y", zero_fill: float
     t = with_trend(rows, value, degree).where(F.col("b0").isNotNull())
     d = F.when(F.col("zero"), F.lit(zero_fill)).otherwise(F.col(value) - F.col("trend"))
     return t.withColumn("detrended", d)
+
+
+def polynomial_trends(rows: DataFrame, value: str, degree: int, fitted: Column) -> DataFrame:
+    """Add ``trend_1`` .. ``trend_{degree}``: least-squares polynomials of each series over the day number of ``ymd``.
+
+    Only rows where ``fitted`` holds shape the trends; all rows get their values. The
+    powers of time are replaced by polynomials that are orthogonal over the fitted days,
+    each built from the two before it, so high degrees lose no precision and the first
+    day doesn't matter. All sums are windows over one partitioning. With too few fitted
+    days a trend is null.
+    """
+    whole = Window.partitionBy(*SERIES)
+
+    def total(c: Column) -> Column:
+        return F.sum(F.when(fitted, c)).over(whole)
+
+    x, y = ordinal_day("ymd").cast("double"), F.col(value)
+    df = rows.withColumn("_u", (x - F.avg(F.when(fitted, x)).over(whole)) / YEAR)
+    df = df.withColumns({"_p0": F.lit(0.0), "_p1": F.lit(1.0), "_n0": F.lit(1.0), "_trend": F.lit(0.0)})
+    for k in range(degree + 1):
+        df = df.withColumns({"_n1": total(F.col("_p1") * F.col("_p1")), "_c": total(y * F.col("_p1")),
+                             "_m": total(F.col("_u") * F.col("_p1") * F.col("_p1"))})
+        norm = F.when(F.col("_n1") > 1e-12, F.col("_n1"))
+        df = df.withColumn("_trend", F.col("_trend") + F.col("_c") / norm * F.col("_p1"))
+        if k:
+            df = df.withColumn(f"trend_{k}", F.col("_trend"))
+        df = df.withColumns({"_p1": (F.col("_u") - F.col("_m") / norm) * F.col("_p1") - F.col("_n1") / F.col("_n0") * F.col("_p0"),
+                             "_p0": F.col("_p1"), "_n0": norm})
+    return df.drop("_u", "_p0", "_p1", "_n0", "_n1", "_c", "_m", "_trend")

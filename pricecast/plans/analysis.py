@@ -1,10 +1,11 @@
 """Jobs on transformed series: trends, detrending, autocorrelation, stored model orders."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from pricecast.functions.dates import month_index
 from pricecast.functions.text import clean_name
-from pricecast.functions.transforms import boxcox
+from pricecast.functions.transforms import boxcox, inv_boxcox
 from pricecast.operators import calendar as cal
 from pricecast.operators import cleaning, correlation, features, trend
 from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE, SPINE_CTE
@@ -23,6 +24,27 @@ def trend_fit(spark: SparkSession, data_dir: str, degree: int = 2, lmbda: float
     return trend.trend_fit(_y_rows(spark, data_dir, lmbda), degree).select(*S, "n", "b0", "b1", "b2", "rss")
 
 
+def trend_degree_choice(spark: SparkSession, data_dir: str, max_degree: int = 5, lmbda: float = 0.5, h: int = 12) -> DataFrame:
+    """Trends of degree 1 to ``max_degree`` of every series, fitted without its last ``h`` months and scored on them.
+
+    A degree needs two more training prices than it has powers. ``rss`` is on the Box-Cox
+    scale, ``mape`` on that of prices and null where the trend has no price in a scored
+    month. ``best`` marks the least ``mape``, the lower degree on a tie.
+    """
+    rows = cleaning.observed_prices(read_table(spark, data_dir, "price_obs")).where("price > 0").withColumn("y", boxcox("price", lmbda))
+    month = month_index("ymd")
+    rows = rows.withColumn("train", month <= F.max(month).over(Window.partitionBy(*S)) - h)
+    trends = F.array(*[F.struct(F.lit(d).alias("degree"), F.col(f"trend_{d}").alias("trend")) for d in range(1, max_degree + 1)])
+    rows = trend.polynomial_trends(rows, "y", max_degree, F.col("train")).select(*S, "train", "price", "y", F.inline(trends))
+    test, price = ~F.col("train"), inv_boxcox("trend", lmbda)
+    scored = rows.groupBy(*S, "degree").agg(
+        F.count_if("train").alias("n"), F.sum(F.when(F.col("train"), F.pow(F.col("y") - F.col("trend"), 2))).alias("rss"),
+        F.when(F.count_if(test & price.isNull()) == 0, F.avg(F.when(test, F.abs(F.col("price") - price) / F.col("price"))) * 100).alias("mape"))
+    order = Window.partitionBy(*S).orderBy(F.col("mape").asc_nulls_last(), "degree")
+    return (scored.where("n >= degree + 2").withColumn("best", (F.row_number().over(order) == 1) & F.col("mape").isNotNull())
+            .select(*S, "degree", "n", "rss", "mape", "best"))
+
+
 def detrended_rows(price_obs: DataFrame, degree: int = 2, lmbda: float = 0.5) -> DataFrame:
     """Observed months and months landed with price 0, with trend and detrended value."""
     rows = (cleaning.clean_price_rows(price_obs)

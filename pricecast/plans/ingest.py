@@ -10,17 +10,17 @@ from pricecast.sources import feeds
 from pricecast.sources.tables import read_table
 
 
-def statistics_feed(price_obs: DataFrame) -> str:
-    """Feed tag of official statistics: the only one in the price history besides the spreadsheet's."""
-    tags = [r[0] for r in price_obs.where(F.col("type_price") != feeds.MONITORING_FEED).select("type_price").distinct().limit(2).collect()]
-    if len(tags) != 1:
-        raise ValueError(f"expected one statistics feed in the price history, found {tags}")
-    return tags[0]
+def statistics_feed(price_obs: DataFrame) -> str | None:
+    """Tag under which the price history holds official statistics: the first besides the spreadsheet's, null if there is none."""
+    return price_obs.where(F.col("type_price") != feeds.MONITORING_FEED).agg(F.min("type_price")).first()[0]
 
 
-def ingest_grid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics-feed JSON grids as long monthly prices, one per (region, product, ymd)."""
-    feed = statistics_feed(read_table(spark, data_dir, "price_obs"))
+def ingest_grid_docs(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """Statistics-feed JSON grids as long monthly prices, one per (region, product, ymd).
+
+    ``feed`` tags the rows; by default they get the tag that the price history uses.
+    """
+    feed = feed or statistics_feed(read_table(spark, data_dir, "price_obs"))
     return feeds.grid_prices(read_table(spark, data_dir, "price_grid_docs"),
                              read_table(spark, data_dir, "period_codes"), feed)
 
@@ -236,7 +236,7 @@ WITH p AS (
          regexp_extract_all(html, '(?s)<li[^>]*>\s*<a[^>]*href="([^"]*)"[^>]*>(.*?)</a>', 2) AS t
   FROM pages)
 SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, h[i] AS href,
-       trim(regexp_replace(regexp_replace(t[i], '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g')) AS text
+       regexp_replace(regexp_replace(regexp_replace(t[i], '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'), '^\s+|\s+$', '', 'g') AS text
 FROM p, LATERAL (SELECT unnest(generate_series(1, len(h))) AS i) g
 """
 
@@ -299,25 +299,25 @@ pz AS (SELECT page_id, station_id, period, len(tr) AS n_time, len(dr) AS n_data,
        FROM pp, LATERAL (SELECT unnest(generate_series(1, greatest(len(tr), len(dr)))) AS i) g),
 pc AS (SELECT *,
          list_transform(regexp_extract_all(t, '(?s)<td[^>]*>(.*?)</td>', 1),
-           lambda c: trim(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'))) AS tc,
+           lambda c: regexp_replace(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'), '^\s+|\s+$', '', 'g')) AS tc,
          list_transform(regexp_extract_all(d, '(?s)<td[^>]*>(.*?)</td>', 1),
-           lambda c: trim(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'))) AS dc
+           lambda c: regexp_replace(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;|' || chr(160), ' ', 'g'), '^\s+|\s+$', '', 'g')) AS dc
        FROM pz)
 """
 
 INGEST_WEATHER_PAGES_SQL = "WITH " + PAGE_PAIRS_CTE + r"""
-, pt AS (SELECT page_id, station_id, dc,
+, pt AS (SELECT page_id, station_id, dc, i,
            try_strptime(printf('%04d-%02d-%02d %02d:00:00',
                                TRY_CAST(substr(period, 1, 4) AS INTEGER),
-                               TRY_CAST(string_split(trim(tc[2]), '.')[2] AS INTEGER),
-                               TRY_CAST(string_split(trim(tc[2]), '.')[1] AS INTEGER),
-                               TRY_CAST(trim(tc[1]) AS INTEGER)), '%Y-%m-%d %H:%M:%S') AS utc
+                               TRY_CAST(string_split(tc[2], '.')[2] AS INTEGER),
+                               TRY_CAST(string_split(tc[2], '.')[1] AS INTEGER),
+                               TRY_CAST(tc[1] AS INTEGER)), '%Y-%m-%d %H:%M:%S') AS utc
          FROM pc WHERE t IS NOT NULL AND d IS NOT NULL),
 pv AS (SELECT *,
-         CASE WHEN regexp_matches(trim(dc[6]), '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(trim(dc[6]) AS DOUBLE) END AS t,
-         CASE WHEN regexp_matches(trim(dc[16]), '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(trim(dc[16]) AS DOUBLE) END AS r,
-         CASE WHEN regexp_matches(trim(dc[18]), '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(trim(dc[18]) AS DOUBLE) END AS s,
-         row_number() OVER (PARTITION BY station_id, utc ORDER BY page_id DESC) AS rn
+         CASE WHEN regexp_matches(dc[6], '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(dc[6] AS DOUBLE) END AS t,
+         CASE WHEN regexp_matches(dc[16], '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(dc[16] AS DOUBLE) END AS r,
+         CASE WHEN regexp_matches(dc[18], '^[-+]?(\d+\.?\d*|\.\d+)$') THEN CAST(dc[18] AS DOUBLE) END AS s,
+         row_number() OVER (PARTITION BY station_id, utc ORDER BY page_id DESC, i) AS rn
        FROM pt WHERE utc IS NOT NULL)
 SELECT station_id, utc, t, r, s FROM pv WHERE rn = 1
 """
@@ -328,7 +328,7 @@ WEATHER_REJECT_REPORT_SQL = "WITH " + PAGE_PAIRS_CTE + r"""
         FROM pc WHERE d IS NOT NULL)
 SELECT page_id, x.field AS field, count(*) AS bad, max(unpaired) AS unpaired
 FROM f
-WHERE x.cell IS NOT NULL AND trim(x.cell) NOT IN ('', '—', '-', '–')
-  AND NOT regexp_matches(trim(x.cell), '^[-+]?(\d+\.?\d*|\.\d+)$')
+WHERE x.cell IS NOT NULL AND x.cell NOT IN ('', '—')
+  AND NOT regexp_matches(x.cell, '^[-+]?(\d+\.?\d*|\.\d+)$')
 GROUP BY page_id, x.field
 """

@@ -74,7 +74,7 @@ def gbt_panel_fit(spark: SparkSession, data_dir: str, sentinel: float = -999.0,
     lags = features.missing_indicator(features.price_lags(obs, (1, 12)), ["lag_1", "lag_12"], sentinel)
     target = detrended_rows(read_table(spark, data_dir, "price_obs")).select(*S, "ymd", F.col("detrended").alias("target"))
     rows = (lags.join(target, [*S, "ymd"]).where(F.col("target").isNotNull())
-            .withColumn("series_id", F.pmod(F.xxhash64(*S), F.lit(1 << 20)).cast("double")))
+            .withColumn("series_id", F.shiftrightunsigned(F.xxhash64(*S), 12).cast("double")))
     cols = ["series_id", "lag_1", "lag_12", "lag_1_missing", "lag_12_missing"]
     rows = rows.select("*", *[F.col(c).cast("double").alias(f"f_{c}") for c in cols])
     data = VectorAssembler(inputCols=[f"f_{c}" for c in cols], outputCol="features").transform(

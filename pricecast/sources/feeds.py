@@ -169,35 +169,33 @@ def page_pairs(pages: DataFrame) -> DataFrame:
                     F.when(F.col("z.d").isNotNull(), _cells("z.d")).alias("data_cells"))
 
 
-def _page_rows(pages: DataFrame) -> DataFrame:
+def page_rows(pages: DataFrame) -> DataFrame:
+    """Every row pair read as an observation; ``reason`` says why it can't be one, null if it is."""
     pr = page_pairs(pages)
     tc = F.col("time_cells")
-    hour = F.trim(F.get(tc, 0)).try_cast("int")
-    ddmm = F.split(F.trim(F.get(tc, 1)), r"\.")
+    hour = F.get(tc, 0).try_cast("int")
+    ddmm = F.split(F.get(tc, 1), r"\.")
     day, month = F.get(ddmm, 0).try_cast("int"), F.get(ddmm, 1).try_cast("int")
     year = F.substring("period", 1, 4).try_cast("int")
     utc = F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0)).cast("timestamp")
     vals = [point_decimal(F.get(F.col("data_cells"), i)).alias(name) for name, i in WEATHER_CELLS.items()]
-    return pr.select("page_id", "station_id", "pos", "time_cells", "data_cells", utc.alias("utc"), *vals)
+    reason = (F.when(F.col("time_cells").isNull() | F.col("data_cells").isNull(), "unpaired")
+               .when(F.col("utc").isNull(), "bad_time"))
+    return (pr.select("page_id", "station_id", "pos", F.array_join("time_cells", " ").alias("time_text"), "time_cells", "data_cells",
+                      utc.alias("utc"), *vals)
+            .withColumn("reason", reason).drop("time_cells", "data_cells"))
 
 
 def weather_page_rows(pages: DataFrame) -> DataFrame:
-    """Hourly observations from archive pages, one per (station_id, utc); larger page_id wins."""
-    rows = _page_rows(pages).where(
-        F.col("utc").isNotNull() & F.col("time_cells").isNotNull() & F.col("data_cells").isNotNull())
-    g = rows.groupBy("station_id", "utc").agg(
-        F.max_by(F.struct("t", "r", "s"), F.col("page_id")).alias("w"))
+    """Hourly observations from archive pages, one per (station_id, utc); larger page_id wins, then the first pair."""
+    g = page_rows(pages).where("reason is null").groupBy("station_id", "utc").agg(
+        F.max_by(F.struct("t", "r", "s"), F.struct("page_id", -F.col("pos"))).alias("w"))
     return g.select("station_id", "utc", "w.t", "w.r", "w.s")
 
 
 def weather_page_rejects(pages: DataFrame) -> DataFrame:
     """Pairs that could not become an observation, with page_id, position and reason."""
-    rows = _page_rows(pages)
-    reason = (F.when(F.col("time_cells").isNull() | F.col("data_cells").isNull(), "unpaired")
-               .when(F.col("utc").isNull(), "bad_time"))
-    return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("page_id", "station_id", "pos", "reason",
-                    F.array_join("time_cells", " ").alias("time_text")))
+    return page_rows(pages).where("reason is not null").select("page_id", "station_id", "pos", "reason", "time_text")
 
 
 def weather_cell_report(pages: DataFrame) -> DataFrame:
@@ -207,7 +205,7 @@ def weather_cell_report(pages: DataFrame) -> DataFrame:
                        for n, i in WEATHER_CELLS.items()])
     c = pr.select("page_id", F.abs(F.col("n_time") - F.col("n_data")).cast("bigint").alias("unpaired"),
                   F.explode(fields).alias("f"))
-    bad = (F.col("f.cell").isNotNull() & ~is_blank_cell("f.cell")
+    bad = (F.col("f.cell").isNotNull() & ~is_blank_cell("f.cell", ("—",))
            & point_decimal("f.cell").isNull())
     return (c.where(bad).groupBy("page_id", F.col("f.field").alias("field"))
             .agg(F.count(F.lit(1)).alias("bad"), F.max("unpaired").alias("unpaired")))

@@ -9,7 +9,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and np.isnan(v):
         return None

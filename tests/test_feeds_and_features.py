@@ -103,3 +103,15 @@ def test_cell_report_counts_unreadable_cells(spark):
     assert got == {("t", 1, 1), ("s", 1, 1)}
     rejects = {(r["pos"], r["reason"]) for r in feeds.weather_page_rejects(pages).collect()}
     assert rejects == {(2, "unpaired")}
+
+
+def test_cells_may_hold_tabs_and_line_ends(spark):
+    # Made-up page: values between line ends, tabs and tags, and two kinds of dashes.
+    cells = ["x"] * 18
+    cells[5], cells[15], cells[17] = "\n\t<b>5.2</b>\n", " &nbsp;—\t", "\n-\n"
+    html = ('<table class="archive-time"><tr><td>\n3\n</td><td>\t01.08 </td></tr></table>'
+            '<table class="archive-data"><tr>' + "".join(f"<td>{c}</td>" for c in cells) + "</tr></table>")
+    pages = spark.createDataFrame([(1, "s", "2020-08", html)], "page_id long, station_id string, period string, html string")
+    [row] = feeds.weather_page_rows(pages).collect()
+    assert (row.utc.isoformat(), row.t, row.r, row.s) == ("2020-08-01T03:00:00", 5.2, None, None)
+    assert [(r.field, r.bad) for r in feeds.weather_cell_report(pages).collect()] == [("s", 1)]

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pricecast.operators import arima_core as core
@@ -219,3 +220,32 @@ def test_calendar_takes_the_first_of_several_dates_in_a_month(spark):
     observed = spark.createDataFrame(rows, "region string, product string, type_price string, ymd date, price double")
     got = [(r["ymd"], r["price"], r["observed"]) for r in monthly_spine(observed).orderBy("ymd").collect()]
     assert got == [(dt.date(2020, 1, 1), 10.0, True), (dt.date(2020, 2, 1), 12.0, False), (dt.date(2020, 3, 1), 14.0, True)]
+
+
+def test_trend_degrees_equal_a_stable_solver(spark, small_dir):
+    from pricecast.plans import analysis, prices
+    got = analysis.trend_degree_choice(spark, small_dir).toPandas().set_index(["region", "product", "type_price", "degree"])
+    clean = prices.price_series_scan(spark, small_dir).where("price > 0").toPandas()
+    n_rows = 0
+    for key, own in clean.groupby(["region", "product", "type_price"]):
+        own = own.sort_values("ymd")
+        day = pd.to_datetime(own["ymd"])
+        month = day.dt.year * 12 + day.dt.month
+        train = (month <= month.max() - 12).to_numpy()
+        x, price = (day - pd.Timestamp("2000-01-01")).dt.days.to_numpy(float), own["price"].to_numpy()
+        y, best = 2 * (np.sqrt(price) - 1), {}
+        for degree in range(1, 6):
+            if train.sum() < degree + 2:
+                continue
+            trend = np.polynomial.Polynomial.fit(x[train], y[train], degree)(x)
+            row = got.loc[(*key, degree)]
+            n_rows += 1
+            assert row["n"] == train.sum()
+            assert np.isclose(row["rss"], ((y - trend)[train] ** 2).sum(), rtol=1e-6)
+            if (trend[~train] / 2 + 1 < 0).any():
+                assert np.isnan(row["mape"])
+                continue
+            best[degree] = np.mean(np.abs(price - (trend / 2 + 1) ** 2)[~train] / price[~train]) * 100
+            assert np.isclose(row["mape"], best[degree], rtol=1e-6)
+        assert [d for d in range(1, 6) if (*key, d) in got.index and got.loc[(*key, d)]["best"]] == ([min(best, key=best.get)] if best else [])
+    assert n_rows == len(got) > 0

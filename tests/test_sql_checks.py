@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricecast.plans import analysis, currency, evaluation, ingest, prices, weather
+from pricecast.plans import analysis, currency, evaluation, histories, ingest, prices, weather
 from pricecast.streaming import incremental
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -45,6 +45,8 @@ CASES = {
 }
 
 CASES.update({
+    "price_history_table": (histories.price_history_table, histories.PRICE_HISTORY_TABLE_SQL),
+    "weather_history_table": (histories.weather_history_table, histories.WEATHER_HISTORY_TABLE_SQL),
     "acf_vectors": (analysis.acf_vectors, analysis.ACF_VECTORS_SQL),
     "stored_orders_attach": (analysis.stored_orders_attach, analysis.STORED_ORDERS_ATTACH_SQL),
     "criteria_compare": (analysis.criteria_compare, analysis.CRITERIA_COMPARE_SQL),
