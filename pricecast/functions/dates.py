@@ -17,6 +17,18 @@ def month_index(c) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
+def period_index(c, every: str = "month") -> Column:
+    """Number of the month or week (``every``) of a date; consecutive ones differ by 1, weeks start on Monday."""
+    if every == "month":
+        return month_index(c)
+    return F.floor(F.datediff(F.to_date(_c(c)), F.lit("1970-01-05").cast("date")) / 7).cast("int")
+
+
+def add_periods(c, n, every: str = "month") -> Column:
+    """The date ``n`` months or weeks later."""
+    return F.add_months(_c(c), n) if every == "month" else F.date_add(_c(c), _c(n) * 7 if isinstance(n, (str, Column)) else 7 * n)
+
+
 def month_start(c) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(_c(c)), "month")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pricecast.functions.dates import month_index
+from pricecast.functions.dates import add_periods, month_index, period_index
 
 SERIES = ["region", "product", "type_price"]
 
@@ -20,8 +20,8 @@ def series_window(*extra):
 
 
 def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool = True,
-                  carry: tuple[str, ...] = ()) -> DataFrame:
-    """Gap-free monthly calendar per series, optionally interpolating by month position.
+                  carry: tuple[str, ...] = (), every: str = "month") -> DataFrame:
+    """Gap-free monthly (or weekly, by ``every``) calendar per series, optionally interpolating by position.
 
     ``observed`` holds (region, product, type_price, ymd, value, *carry) with
     a non-null value unless ``interpolate`` is off. Of several dates in one
@@ -33,7 +33,7 @@ def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool =
     """
     w = series_window()
     o = (observed.select(*SERIES, "ymd", F.col(value).alias("_v"), *carry)
-         .withColumn("_m", month_index("ymd"))
+         .withColumn("_m", period_index("ymd", every))
          .withColumn("_pm", F.lag("_m").over(w)).where("_pm is null or _pm < _m").drop("_pm")
          .withColumn("_nm", F.lead("_m").over(w)))
     if interpolate:
@@ -47,7 +47,7 @@ def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool =
     else:
         val = F.when(first, F.col("_v"))
     return o.select(
-        *SERIES, F.add_months(F.trunc("ymd", "month"), F.col("_k")).alias("ymd"), val.alias(value),
+        *SERIES, add_periods(F.trunc("ymd", every), F.col("_k"), every).alias("ymd"), val.alias(value),
         *[F.when(first, F.col(c)).alias(c) for c in carry],
         first.alias("observed"))
 

@@ -10,15 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pricecast.functions.dates import month_index, month_start
+from pricecast.functions.dates import add_periods, month_index
 from pricecast.operators.calendar import SERIES
 from pricecast.operators.cleaning import daily_rates
 
 
-def monthly_median(fx_rates: DataFrame, code: str = "USD") -> DataFrame:
-    """Median daily rate of each month, labelled with the following month (m feeds m+1)."""
+def monthly_median(fx_rates: DataFrame, code: str = "USD", every: str = "month") -> DataFrame:
+    """Median daily rate of each month (or week), labelled with the following one (m feeds m+1)."""
     daily = daily_rates(fx_rates, code)
-    return daily.groupBy(F.add_months(month_start("ymd"), 1).alias("ymd")).agg(
+    return daily.groupBy(add_periods(F.trunc("ymd", every), 1, every).alias("ymd")).agg(
         F.median("value_val").alias("value_val"), F.count(F.lit(1)).alias("days"))
 
 

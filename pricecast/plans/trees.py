@@ -2,64 +2,130 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pricecast.operators.partitioning import spread_groups, stable_order
 from pricecast.functions import metrics as M
+from pricecast.functions.dates import add_periods
 from pricecast.operators import calendar as cal
 from pricecast.operators import cleaning, currency, features, panel, weather
 from pricecast.operators.boosting import SeriesBooster, fill_missing
 from pricecast.operators.panel import TreeSettings
 from pricecast.plans.analysis import detrended_rows
-from pricecast.session import materialize
+from pricecast.session import materialize, new_run_dir
+from pricecast.sinks.outputs import write_forecast_run
 from pricecast.sources.tables import read_table
 
 S = ["region", "product", "type_price"]
+DATEIN = date(2011, 1, 1)
+PLANNING_DATES = (date(2015, 12, 1), date(2016, 12, 1), date(2017, 12, 1))
 
 
-def _inputs(spark, data_dir, st: TreeSettings, scenario_fx: int | None = None,
-            scenario_weather: int | None = None, horizon: int = 12, holdout: int = 0):
-    """History frame, monthly rates, region weather and month profiles for a tree run.
+@dataclass(frozen=True)
+class Sources:
+    """What the tree models read: landed prices and rates, and the daily weather of stations with a region."""
+    price_obs: DataFrame
+    fx_rates: DataFrame
+    stations: DataFrame | None = None
+    days: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Panel:
+    """Tables behind the features of every series: its frame, monthly rates, region weather and month profiles."""
+    frame: DataFrame
+    rates: DataFrame | None
+    weather: DataFrame | None
+    profile: DataFrame
+
+    def features(self, st: TreeSettings) -> DataFrame:
+        return panel.build_features(self.frame, st, self.rates, self.weather, self.profile)
+
+    def forecast(self, model: PipelineModel, st: TreeSettings, steps: int, from_end: bool = False) -> DataFrame:
+        return panel.recursive_forecast(model, self.frame, st, self.rates, self.weather, self.profile, steps, from_end)
+
+
+def region_days(stations: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stations with a region, and the daily weather of their ``reports`` (one per station and time)."""
+    stations = cleaning.clean_stations(stations).where(F.col("region").isNotNull())
+    return stations, materialize(weather.daily_weather(reports.join(stations, "station_id", "left_semi")))
+
+
+def load_sources(spark: SparkSession, data_dir: str, use_weather: bool = True) -> Sources:
+    """The landed tables in ``data_dir``; weather observations are reduced to days once."""
+    prices, rates = read_table(spark, data_dir, "price_obs"), read_table(spark, data_dir, "fx_rates")
+    if not use_weather:
+        return Sources(prices, rates)
+    return Sources(prices, rates, *region_days(read_table(spark, data_dir, "stations"),
+                                               cleaning.clean_weather_obs(read_table(spark, data_dir, "weather_obs"))))
+
+
+def known_between(sources: Sources, datein: date, origin: date) -> Sources:
+    """``sources`` as they stood on the day ``origin``: nothing dated later, or before ``datein``, is left.
 
-    After a station's last report its weather goes on with day-of-year normals.
+    Days without reports after a station's last known one go too; they only show that it reported again.
     """
-    frame = materialize(panel.history_frame(read_table(spark, data_dir, "price_obs"), st, holdout=holdout))
+    def inside(column: str) -> Column:
+        return F.to_date(column).between(F.lit(datein), F.lit(origin))
+
+    days = sources.days
+    if days is not None:
+        days = days.where(F.date_sub("ymd", 1).between(F.lit(datein), F.lit(origin)))  # a day carries the next one's date
+        last = F.max(F.when(F.col("reports") > 0, F.col("ymd"))).over(Window.partitionBy("station_id"))
+        days = materialize(days.withColumn("_last", last).where("ymd <= _last").drop("_last"))
+    return Sources(sources.price_obs.where(inside("ymd")), sources.fx_rates.where(inside("date_calendar")), sources.stations, days)
+
+
+def build_panel(frame: DataFrame, sources: Sources, st: TreeSettings, horizon: int = 12, path: DataFrame | None = None,
+                percents: DataFrame | None = None) -> Panel:
+    """Side tables for the series in ``frame`` up to ``horizon`` months (or weeks) after it.
+
+    Later rates keep the last known one; ``path`` replaces those of its months. After a
+    station's last report its weather goes on with day-of-year normals, scaled by the
+    season ``percents`` of a scenario.
+    """
+    frame = materialize(frame)
     rates = None
     if st.use_fx:
-        base = currency.monthly_median(read_table(spark, data_dir, "fx_rates"))
-        if scenario_fx is not None:
-            path = currency.scenario_path(read_table(spark, data_dir, "fx_scenarios"), scenario_fx)
+        base = currency.monthly_median(sources.fx_rates, every=st.every)
+        if path is not None:
             base = currency.override_rates(base, path).select("ymd", "value_val")
+        step = F.expr("INTERVAL 1 MONTH" if st.every == "month" else "INTERVAL 7 DAY")
         last = frame.agg(F.min("ymd").alias("first"), F.max("ymd").alias("m")).select(
-            F.explode(F.sequence("first", F.add_months("m", horizon + 1),
-                                 F.expr("INTERVAL 1 MONTH"))).alias("ymd"))
+            F.explode(F.sequence("first", add_periods("m", horizon + 1, st.every), step)).alias("ymd"))
         rates = currency.carry_forward(base, last)
     wtab = None
     if st.use_weather:
-        stations = cleaning.clean_stations(read_table(spark, data_dir, "stations")).where(F.col("region").isNotNull())
-        reports = read_table(spark, data_dir, "weather_obs").join(stations, "station_id", "left_semi")
-        daily = materialize(weather.daily_weather(cleaning.clean_weather_obs(reports)).select("station_id", "ymd", "t_mean", "r_mean"))
-        pct = None
-        if scenario_weather is not None:
-            pct = weather.season_percents(read_table(spark, data_dir, "weather_scenarios"), scenario_weather)
-        until = frame.agg(F.add_months(F.max("ymd"), horizon + 1)).first()[0]
-        future = weather.scenario_future(daily, weather.doy_climatology(daily), pct, horizon + 1, until)
-        wtab = panel.region_month_weather(stations, weather.season_index(daily.unionByName(future)))
+        days = sources.days.select("station_id", "ymd", "t_mean", "r_mean")
+        until = frame.agg(add_periods(F.max("ymd"), horizon + 1, st.every)).first()[0]
+        future = weather.scenario_future(days, weather.doy_climatology(days), percents, 1, until)
+        wtab = panel.region_month_weather(sources.stations, weather.season_index(days.unionByName(future)), st.every)
     profile = panel.month_profile_table(frame)
     # Every training, CV and forecast step joins these tables again; cut their
     # lineage once so the weather and rate pipelines are not recomputed per step.
-    return frame, *(None if t is None else materialize(t) for t in (rates, wtab, profile))
+    return Panel(frame, *(None if t is None else materialize(t) for t in (rates, wtab, profile)))
+
+
+def _inputs(spark, data_dir, st: TreeSettings, scenario_fx: int | None = None,
+            scenario_weather: int | None = None, horizon: int = 12, holdout: int = 0) -> Panel:
+    """Panel of all landed prices, with a currency path or a weather scenario if asked for."""
+    sources = load_sources(spark, data_dir, st.use_weather)
+    path = None if scenario_fx is None else currency.scenario_path(read_table(spark, data_dir, "fx_scenarios"), scenario_fx)
+    pct = None if scenario_weather is None else weather.season_percents(read_table(spark, data_dir, "weather_scenarios"), scenario_weather)
+    return build_panel(panel.history_frame(sources.price_obs, st, holdout=holdout), sources, st, horizon, path, pct)
 
 
 def cli_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table of the tree forecast run: one row per series month with target and features."""
     st = TreeSettings()
-    frame, rates, wtab, profile = _inputs(spark, data_dir, st)
-    f = panel.build_features(frame, st, rates, wtab, profile)
-    return f.select(*S, "ymd", "target", "price", *panel.feature_columns(st))
+    return _inputs(spark, data_dir, st).features(st).select(*S, "ymd", "target", "price", *panel.feature_columns(st))
 
 
 def gbt_panel_fit(spark: SparkSession, data_dir: str, sentinel: float = -999.0, depth: int = 6,
@@ -85,41 +151,118 @@ def gbt_panel_fit(spark: SparkSession, data_dir: str, sentinel: float = -999.0,
                                 M.mape_guarded("target", "prediction").alias("mape_in_sample"))
 
 
-def _fold_rows(frame_feats: DataFrame, folds: int) -> DataFrame:
-    return cal.expanding_folds(frame_feats.where(F.col("target").isNotNull()), folds)
-
+def cross_validate(feats: DataFrame, st: TreeSettings, folds: int = 5) -> DataFrame:
+    """Expanding-window CV of the panel model: guarded MAPE per series and fold, and their mean ``cv_mape``.
 
-def tree_cv_score(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Expanding-window CV of the panel tree model: guarded MAPE per series and fold, and their mean."""
-    st = TreeSettings()
-    frame, rates, wtab, profile = _inputs(spark, data_dir, st)
-    feats = panel.build_features(frame, st, rates, wtab, profile)
-    rows = _fold_rows(feats, folds).persist()
+    Series with fewer than ``2 * folds`` targets have no folds.
+    """
+    rows = materialize(cal.expanding_folds(feats.where(F.col("target").isNotNull()), folds))
     scored = None
     for i in range(2, folds + 1):
         fold = rows.where(F.col("fold") == i)
-        model = panel.fit_panel(fold.where(F.col("role") == "train"), st)
-        test = model.transform(panel.assemble(fold.where(F.col("role") == "test"), st))
+        train = fold.where(F.col("role") == "train")
+        if train.isEmpty():
+            continue
+        test = panel.fit_panel(train, st).transform(fold.where(F.col("role") == "test"))
         s = test.groupBy(*S).agg(M.mape_guarded("target", "prediction").alias("mape")).withColumn("fold", F.lit(i))
         scored = s if scored is None else scored.unionByName(s)
+    if scored is None:
+        scored = rows.limit(0).select(*S, F.lit(0.0).alias("mape"), "fold")
     w = Window.partitionBy(*S)
     return scored.select(*S, "fold", "mape", F.avg("mape").over(w).alias("cv_mape"))
 
 
+def tree_cv_score(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Expanding-window CV of the panel tree model: guarded MAPE per series and fold, and their mean."""
+    st = TreeSettings()
+    return cross_validate(_inputs(spark, data_dir, st).features(st), st, folds)
+
+
+def forecast_run(tables: Panel, st: TreeSettings, run_id: str, path: str) -> DataFrame:
+    """Train on all rows of ``tables``, forecast every series and write the run.
+
+    ``{path}/forecasts`` gets the forecasts with run id, settings text and run timestamp,
+    ``{path}/cv_scores`` the cross-validation error of each series; a run id written again
+    replaces its rows. Returns the written forecasts of the run.
+    """
+    feats = materialize(tables.features(st))
+    fc = tables.forecast(panel.fit_panel(feats, st), st, st.nforecast)
+    run = fc.select(F.lit(run_id).alias("run_id"), *S, F.col("step").cast("int").alias("ymd_number"),
+                    F.col("ymd").alias("ymd_date"), F.col("price").alias("mean"), F.lit(0.0).alias("up"),
+                    F.lit(0.0).alias("botton"), F.lit(st.text()).alias("comment_text"), F.lit("gbt").alias("model"))
+    write_forecast_run(run.sparkSession, run, f"{path}/forecasts")
+    write_forecast_run(run.sparkSession, cross_validate(feats, st).withColumn("run_id", F.lit(run_id)), f"{path}/cv_scores")
+    return run.sparkSession.read.schema(run.schema).parquet(f"{path}/forecasts").where(F.col("run_id") == run_id).select(run.columns)
+
+
 def _forecast(spark, data_dir, st, scenario_fx=None, scenario_weather=None):
-    frame, rates, wtab, profile = _inputs(spark, data_dir, st, scenario_fx, scenario_weather, st.nforecast)
-    feats = panel.build_features(frame, st, rates, wtab, profile)
-    model = panel.fit_panel(feats, st)
-    return panel.recursive_forecast(model, frame, st, rates, wtab, profile, st.nforecast)
+    tables = _inputs(spark, data_dir, st, scenario_fx, scenario_weather, st.nforecast)
+    return tables.forecast(panel.fit_panel(tables.features(st), st), st, st.nforecast)
 
 
-def tree_forecast_run(spark: SparkSession, data_dir: str, run_id: str = "tree-run") -> DataFrame:
-    """Twelve-month recursive forecast of every series with at least 24 observed months."""
+def tree_forecast_run(spark: SparkSession, data_dir: str, run_id: str = "tree-run", path: str | None = None) -> DataFrame:
+    """Twelve-month recursive forecast of every series with at least 24 observed months, written with its CV error."""
+    st = TreeSettings()
+    return forecast_run(_inputs(spark, data_dir, st), st, run_id, path or new_run_dir(spark, "tree-run"))
+
+
+def _forecast_as_of(view: Sources, st: TreeSettings, origin: date) -> Panel:
+    return build_panel(panel.history_frame(view.price_obs, st, origin=origin), view, st, st.nforecast)
+
+
+def _with_actual(fc: DataFrame, price_obs: DataFrame) -> DataFrame:
+    actual = cleaning.observed_prices(price_obs).select(*S, "ymd", F.col("price").alias("actual"))
+    return fc.join(actual, [*S, "ymd"], "left")
+
+
+def planning_date_backtest(spark: SparkSession, data_dir: str, planning_dates: Sequence[date] = PLANNING_DATES,
+                           datein: date = DATEIN) -> DataFrame:
+    """Forecasts of every series as of past planning dates, with the error of each step ahead.
+
+    A model is trained for each date on nothing dated later. Every series with 24 prices
+    by then is forecast for the 12 months after the date, however old its last price is.
+    """
+    st = TreeSettings()
+    sources = load_sources(spark, data_dir)
+    made = None
+    for day in planning_dates:
+        tables = _forecast_as_of(known_between(sources, datein, day), st, day)
+        if tables.frame.isEmpty():
+            continue
+        fc = tables.forecast(panel.fit_panel(tables.features(st), st), st, st.nforecast, from_end=True)
+        fc = materialize(fc.select(F.lit(day).alias("planning_date"), *S, F.col("step").cast("int").alias("step"), "ymd", F.col("price").alias("mean")))
+        made = fc if made is None else made.unionByName(fc)
+    if made is None:
+        made = spark.createDataFrame([], "planning_date date, region string, product string, type_price string, step int, ymd date, mean double")
+    rows = _with_actual(made, sources.price_obs).withColumn("ape", F.abs((F.col("actual") - F.col("mean")) / F.col("actual")) * 100)
+    steps = rows.groupBy("planning_date", "step").agg(F.avg("ape").alias("mape_step"))
+    return rows.join(steps, ["planning_date", "step"]).select("planning_date", *S, "step", "ymd", "mean", "actual", "ape", "mape_step")
+
+
+def stored_model_forecast(spark: SparkSession, data_dir: str, trained_to: date = date(2016, 12, 1), known_to: date = date(2017, 12, 1),
+                          datein: date = DATEIN, path: str | None = None) -> DataFrame:
+    """Forecasts from ``known_to`` by a model stored at ``trained_to``, beside those of a model trained anew.
+
+    The stored model is loaded from ``path`` and not trained again; it reads the data known
+    by ``known_to`` only to build features. ``mape`` and ``mape_new`` compare both with the
+    prices that followed.
+    """
     st = TreeSettings()
-    fc = _forecast(spark, data_dir, st)
-    return fc.select(F.lit(run_id).alias("run_id"), *S, F.col("step").cast("int").alias("ymd_number"),
-                     F.col("ymd").alias("ymd_date"), F.col("price").alias("mean"), F.lit(0.0).alias("up"),
-                     F.lit(0.0).alias("botton"), F.lit(st.text()).alias("comment_text"), F.lit("gbt").alias("model"))
+    path = path or new_run_dir(spark, "tree-model")
+    sources = load_sources(spark, data_dir)
+    before = _forecast_as_of(known_between(sources, datein, trained_to), st, trained_to)
+    panel.save_model(panel.fit_panel(before.features(st), st), st, path)
+
+    tables = _forecast_as_of(known_between(sources, datein, known_to), st, known_to)
+    stored, settings = panel.load_model(spark, path)
+    fresh = panel.fit_panel(tables.features(st), st)
+    old, new = (materialize(tables.forecast(m, s, s.nforecast, from_end=True).select(*S, F.col("step").cast("int").alias("step"), "ymd", F.col("price").alias(name)))
+                for m, s, name in ((stored, settings, "mean"), (fresh, st, "mean_new")))
+    rows = _with_actual(old.join(new, [*S, "step", "ymd"]), sources.price_obs)
+    whole = Window.partitionBy(*S)  # twelve rows
+    errors = [(F.avg(F.abs((F.col("actual") - F.col(mean)) / F.col("actual"))).over(whole) * 100).alias(name)
+              for mean, name in (("mean", "mape"), ("mean_new", "mape_new"))]
+    return rows.select(*S, "step", "ymd", "mean", "mean_new", "actual", *errors)
 
 
 def fx_scenario_forecast(spark: SparkSession, data_dir: str, scenario_id: int = 1) -> DataFrame:
@@ -152,12 +295,12 @@ def fx_variant_compare(spark: SparkSession, data_dir: str, h: int = 12) -> DataF
     out = None
     for variant, use_fx in (("with_fx", True), ("without_fx", False)):
         st = TreeSettings(use_fx=use_fx, use_weather=False)
-        train, rates, wtab, profile = _inputs(spark, data_dir, st, horizon=h, holdout=h)
-        model = panel.fit_panel(panel.build_features(train, st, rates, wtab, profile), st)
+        tables = _inputs(spark, data_dir, st, horizon=h, holdout=h)
+        model = panel.fit_panel(tables.features(st), st)
         ends = (actual.groupBy(*S).agg(F.max("ymd").alias("end"))
-                .join(train.where("price is not null").groupBy(*S).agg(F.max("ymd").alias("last")), S))
+                .join(tables.frame.where("price is not null").groupBy(*S).agg(F.max("ymd").alias("last")), S))
         steps = ends.agg(F.max(F.months_between("end", "last")).cast("int")).first()[0] or h
-        fc = panel.recursive_forecast(model, train, st, rates, wtab, profile, steps)
+        fc = tables.forecast(model, st, steps)
         j = fc.join(actual, [*S, "ymd"])
         s = j.groupBy(*S).agg(M.mape("actual", "price").alias("mape"),
                               F.count(F.lit(1)).cast("int").alias("months")).withColumn("variant", F.lit(variant))
