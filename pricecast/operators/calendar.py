@@ -8,6 +8,8 @@ span in months, so no group grows with the data volume.
 """
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricecast.functions.dates import add_periods, month_index, period_index
@@ -52,6 +54,29 @@ def monthly_spine(observed: DataFrame, value: str = "price", interpolate: bool =
         first.alias("observed"))
 
 
+def filled_calendar(observed: DataFrame, first: date, last: date, value: str = "price") -> DataFrame:
+    """Every month from ``first`` to ``last`` for each series in ``observed`` (one row per month within them, none null).
+
+    A month between two observed ones is interpolated by position; months before the
+    first take its value and months after the last one keep that. ``filled`` tells which:
+    ``no``, ``between``, ``before`` or ``after``. Each observed month makes the gap behind
+    it, so there is one shuffle and no join with a calendar.
+    """
+    w = series_window()
+    lo, hi = (d.year * 12 + d.month - 1 for d in (first, last))
+    m = month_index("ymd")
+    o = observed.select(*SERIES, m.alias("_m"), F.col(value).alias("_v"), F.lag(m).over(w).alias("_pm"),
+                        F.lead(m).over(w).alias("_nm"), F.lead(value).over(w).alias("_nv"))
+    start = F.when(F.col("_pm").isNull(), F.lit(lo)).otherwise(F.col("_m"))
+    o = o.withColumn("_k", F.explode(F.sequence(start, F.coalesce(F.col("_nm") - 1, F.lit(hi)))))
+    step = (F.col("_k") - F.col("_m")) / (F.col("_nm") - F.col("_m"))
+    between = (F.col("_k") > F.col("_m")) & F.col("_nm").isNotNull()
+    filled = (F.when(F.col("_k") == F.col("_m"), "no").when(F.col("_k") < F.col("_m"), "before")
+               .when(between, "between").otherwise("after"))
+    return o.select(*SERIES, F.make_date(F.floor(F.col("_k") / 12).cast("int"), F.col("_k") % 12 + 1, F.lit(1)).alias("ymd"),
+                    F.when(between, F.col("_v") + (F.col("_nv") - F.col("_v")) * step).otherwise(F.col("_v")).alias(value), filled.alias("filled"))
+
+
 def with_positions(spine: DataFrame) -> DataFrame:
     """Add 1-based ``position`` and series calendar length ``months`` to spine rows."""
     whole = Window.partitionBy(*SERIES)

@@ -71,3 +71,14 @@ def carry_forward(monthly: DataFrame, months: DataFrame) -> DataFrame:
             .unionByName(m).groupBy("ymd").agg(F.max("_rate").alias("_rate")))
     w = Window.orderBy("ymd").rowsBetween(Window.unboundedPreceding, 0)
     return allm.select("ymd", F.last("_rate", ignorenulls=True).over(w).alias("value_val"))
+
+
+def fill_both_ways(monthly: DataFrame, months: DataFrame) -> DataFrame:
+    """A rate for every month in ``months``: its own, else that of the next month with one, else the last.
+
+    Like ``carry_forward`` this sees one row per calendar month.
+    """
+    w = Window.orderBy("ymd")
+    after = F.first("value_val", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    before = F.last("value_val", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return months.join(monthly.select("ymd", "value_val"), "ymd", "left").select("ymd", F.coalesce(after, before).alias("value_val"))

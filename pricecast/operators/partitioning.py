@@ -28,7 +28,7 @@ def spread_groups(df: DataFrame, keys: Sequence[str], per_core: int = 2) -> Data
     return df.repartition(task_slots(df, per_core), *keys)
 
 
-def stable_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int = 16) -> DataFrame:
+def stable_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int = 8) -> DataFrame:
     """Fix which rows share a partition and their order inside it.
 
     Learners that sample per partition (tree split candidates) then see the

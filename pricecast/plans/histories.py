@@ -74,17 +74,34 @@ def _current_weather(rows: DataFrame) -> DataFrame:
     return g.select("station_id", "utc", *[f"w.{v}" for v in values], F.year("utc").alias("year"), group.alias("station_group"))
 
 
+def _read_as_reports(rows: DataFrame) -> DataFrame:
+    """Published columns of the weather history; a sensor code is no temperature."""
+    return _current_weather(rows).select("station_id", "utc", F.when(F.col("t") != SENSOR_CODE, F.col("t")).alias("t"), "r", "s", "loaded_at", "page_id")
+
+
+def _obs_rows(weather_obs: DataFrame) -> DataFrame:
+    return weather_obs.select("station_id", "utc", "t", "r", "s", "loaded_at", F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("pos"))
+
+
+def _page_rows(pairs: DataFrame) -> DataFrame:
+    return pairs.where("reason is null").select("station_id", "utc", "t", "r", "s", F.lit(None).cast("timestamp").alias("loaded_at"), "page_id", "pos")
+
+
+def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the weather history straight from the landed observations and archive pages."""
+    pairs = feeds.page_rows(read_table(spark, data_dir, "weather_pages"))
+    return _read_as_reports(_obs_rows(read_table(spark, data_dir, "weather_obs")).unionByName(_page_rows(pairs)))
+
+
 def merge_weather_obs(weather_obs: DataFrame, path: str, landing: str) -> None:
     """Merge landed station observations into the weather history at ``path``."""
-    rows = weather_obs.select("station_id", "utc", "t", "r", "s", "loaded_at", F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("pos"))
-    merge_landing(_current_weather(rows), f"{path}/reports", landing, ["year", "station_group"])
+    merge_landing(_current_weather(_obs_rows(weather_obs)), f"{path}/reports", landing, ["year", "station_group"])
 
 
 def merge_weather_pages(pages: DataFrame, path: str, landing: str) -> None:
     """Merge archive pages into the weather history at ``path``: each row pair becomes a report or a reject with its reason."""
     pairs = materialize(feeds.page_rows(pages))
-    good = pairs.where("reason is null").withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    merge_landing(_current_weather(good), f"{path}/reports", landing, ["year", "station_group"])
+    merge_landing(_current_weather(_page_rows(pairs)), f"{path}/reports", landing, ["year", "station_group"])
     merge_landing(pairs.where("reason is not null").select("page_id", "station_id", "pos", "reason", "time_text"), f"{path}/rejects", landing, [])
 
 
@@ -105,7 +122,7 @@ def read_weather(spark: SparkSession, path: str, stations: Sequence[str] | None
     if dateout is not None:
         last = F.lit(dateout).cast("timestamp")
         rows = rows.where((F.col("utc") <= last) & (F.col("year") <= F.year(last)))
-    return _current_weather(rows).select("station_id", "utc", F.when(F.col("t") != SENSOR_CODE, F.col("t")).alias("t"), "r", "s", "loaded_at", "page_id")
+    return _read_as_reports(rows)
 
 
 def read_weather_rejects(spark: SparkSession, path: str) -> DataFrame:
