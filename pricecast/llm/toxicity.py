@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 ORDERS = (4, 5)
 HASH_BITS = 18
 CHARS_AT_ONCE = 1_000_000
+SAMPLE_NGRAMS = 25_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,14 +55,21 @@ def fit(texts: list[str | None], toxic: np.ndarray, base_rate: float, steps: int
 
     ``base_rate`` is the share of toxic texts where the model will be used. The bias
     moves half way to it from the share among ``texts``, which weighs missed toxic
-    texts above false alarms. If all texts have one label, every text scores the
+    texts above false alarms. Once the texts so far hold ``SAMPLE_NGRAMS`` n-grams, each
+    counted once a text, later ones are left out, which bounds memory. If all texts have one label, every text scores the
     base rate.
     """
     base_rate = np.clip(base_rate, 1e-6, 1 - 1e-6)
+    read = NgramReader()
+    grams, held = [], 0
+    for text in texts:
+        grams.append(read(text).astype(np.int32))
+        held += len(grams[-1])
+        if held > SAMPLE_NGRAMS:
+            break
+    toxic = toxic[:len(grams)]
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), float(np.log(base_rate / (1 - base_rate))))
-    read = NgramReader()
-    grams = [read(t).astype(np.int32) for t in texts]
     sizes = np.array([len(g) for g in grams])
     texts_of = np.repeat(np.arange(len(grams), dtype=np.int32), sizes)
     grams = np.concatenate(grams)
@@ -107,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> Toxic
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     sample = sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int"))
-    found = sample.repartition(1).sortWithinPartitions("doc_id", "text", "toxic").mapInArrow(run, "weights binary, bias double").first()
+    found = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text", "toxic").mapInArrow(run, "weights binary, bias double").first()
     if found is None:
         return fit([], np.zeros(0), base_rate)
     return ToxicityModel(np.frombuffer(found["weights"], dtype=np.float32), found["bias"])

@@ -14,6 +14,7 @@ BLOCK_ROWS = 16_384
 QUERY_ROWS = 32_768
 SLICE_ROWS = 1_024
 VISIT_ROWS = 8_192
+LARGEST = 2.0 ** 62
 _SLACK = 1e-6
 
 
@@ -89,15 +90,16 @@ def _search_slice(ids: np.ndarray, radius: np.ndarray, x: np.ndarray, queries: p
         names = np.concatenate([best_id[near], np.broadcast_to(ids[part], score.shape)], axis=1)
         best_score[near], best_id[near] = _top(scores, names, k)
     row, at = np.nonzero(np.isfinite(best_score))
-    return pd.DataFrame({"query_id": q_ids[row], "vec_id": best_id[row, at], "score": best_score[row, at].astype(np.int64)})
+    return pd.DataFrame({"query_id": q_ids[row], "vec_id": best_id[row, at], "score": np.clip(best_score[row, at], -LARGEST, LARGEST).astype(np.int64)})
 
 
 def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = 32, n_rings: int = 4,
                            sample_rows: int = 4_096) -> DataFrame:
     """For each of ``queries`` the ``k`` rows of ``points`` with the largest inner product, exactly.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers of one length
-    and without nulls. ``sample_rows`` points, the first by hash of vec_id, supply
+    Both tables have ``vec_id`` and ``vector``, an array of integers without nulls.
+    Vectors of each length are searched apart, those without components not at all.
+    Scores are exact while squared lengths stay below 2**53. ``sample_rows`` points, the first by hash of vec_id, supply
     the pivots, ring bounds and each query's first lower bound. Every point is keyed
     by its nearest pivot and its distance to it, in a space where the largest inner
     product is the smallest distance. Rings of that order are cut into blocks of
@@ -107,15 +109,26 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller vec_id. A row never matches its own vec_id; fewer than ``k`` points give
-    fewer rows; repeated rows of one vec_id count once; null vec_ids take no part.
+    fewer rows; of rows with one vec_id only the least vector counts; null vec_ids
+    take no part.
     """
-    clean = [t.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<int>")).where("vec_id is not null").dropDuplicates(["vec_id"])
-             for t in (points, queries)]
+    clean = [t.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>")).where("vec_id is not null")
+             .groupBy("vec_id").agg(F.min("vector").alias("vector")) for t in (points, queries)]
     points, queries = stage(clean[0], "points"), clean[1]
-    square = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x.cast("long") * x)
-    top = points.agg(F.max(square)).first()[0]
-    if top is None:
-        return points.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    tops = points.where(F.size("vector") > 0).groupBy(F.size("vector").alias("length")).agg(F.max(square).alias("top")).collect()
+    found = None
+    for length, top in sorted(tops):
+        own = [t.where(F.size("vector") == length) for t in (points, queries)] if len(tops) > 1 else (points, queries)
+        rows = _search_length(*own, top, k, n_pivots, n_rings, sample_rows)
+        found = rows if found is None else found.unionByName(rows)
+    if found is None:
+        return points.limit(0).select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
+    return found
+
+
+def _search_length(points: DataFrame, queries: DataFrame, top: float, k: int, n_pivots: int, n_rings: int, sample_rows: int) -> DataFrame:
+    """``largest_inner_products`` among vectors of one length, the largest squared length being ``top``."""
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
     sample_ids = sample["vec_id"].to_numpy()
     sample_x = np.stack(sample["vector"].to_numpy()).astype(np.float64)
@@ -138,7 +151,7 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("vec_id", "vector")), pa.array(ring.astype(np.int32)), pa.array(radius)],
                                              ["vec_id", "vector", "ring", "radius"])
 
-    keyed = stage(points.mapInArrow(key, "vec_id bigint, vector array<int>, ring int, radius double"), "keyed-points")
+    keyed = stage(points.mapInArrow(key, "vec_id bigint, vector array<bigint>, ring int, radius double"), "keyed-points")
     # At most n_pivots * n_rings rows, whatever the number of points.
     rings = keyed.groupBy("ring").agg(F.min("radius").alias("low"), F.max("radius").alias("high"), F.count("*").alias("n")).toPandas()
     ring_ids, low, high = (rings[c].to_numpy() for c in ("ring", "low", "high"))
@@ -161,8 +174,9 @@ def largest_inner_products(points: DataFrame, queries: DataFrame, k: int = 5, n_
                      pa.array(block.astype(np.int32)), pa.array(away[row[at], ring[at]]), pa.array(floor[row[at]])],
                     ["query_id", "vector", "ring", "block", "away", "floor"])
 
+    queries = queries.where(F.size("vector") > 0)
     query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    visits = (queries.mapInArrow(visit, "query_id bigint, vector array<int>, ring int, block int, away double, floor double")
+    visits = (queries.mapInArrow(visit, "query_id bigint, vector array<bigint>, ring int, block int, away double, floor double")
               .withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")))
     n_blocks = F.lit(1)
     for ring, n in blocks.items():
@@ -184,4 +198,4 @@ def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """
     x = F.col("embedding").cast("array<double>")
     fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    return embeddings.where(fine).select("vec_id", F.transform(x, lambda v: F.floor(v * scale).cast("int")).alias("vector"))
+    return embeddings.where(fine).select("vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector"))

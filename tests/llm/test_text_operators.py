@@ -258,3 +258,29 @@ def test_toxicity_on_held_out_documents(spark, crowded, none, small_dir):
     assert toxicity.drop_toxic(none, labels).count() == 0
     odd = labels.selectExpr("if(doc_id % 3 = 0, null, doc_id) as doc_id", "if(doc_id % 4 = 0, null, toxic) as toxic").unionByName(labels.select("doc_id", "toxic"))
     assert 0 < toxicity.drop_toxic(docs, odd).count() < docs.count()
+
+
+def test_toxicity_fit_equals_the_same_steps_by_hand(monkeypatch):
+    # Made-up texts; the marker word stands for what the labels mark.
+    rng = np.random.default_rng(2)
+    words = ["blue", "tree", "walks", "seven", "house", "river"]
+    texts = [" ".join([*rng.choice(words, 12), *(["grumbleword"] if k % 3 == 0 else [])]) for k in range(90)]
+    toxic = np.array([float(k % 3 == 0) for k in range(90)])
+    found = [{f" {t} "[k:k + n] for n in (4, 5) for k in range(len(t) + 3 - n)} for t in texts]
+    grams = sorted(set().union(*found))
+    x = np.array([[g in own for g in grams] for own in found], dtype=float)
+    yes, no = x[toxic == 1].sum(axis=0) + 1, x[toxic == 0].sum(axis=0) + 1
+    unseen = 2 ** toxicity.HASH_BITS - len(grams)
+    ratio = np.log(yes / (yes.sum() + unseen)) - np.log(no / (no.sum() + unseen))
+    x *= np.where(yes + no < 5, 0, ratio)
+    weights, mean, spread = np.zeros((3, len(grams) + 1))
+    x = np.column_stack([x, np.ones(len(x))])
+    for step in range(1, 101):
+        slope = (x.T @ (1 / (1 + np.exp(-x @ weights)) - toxic) + 3.0 * np.append(weights[:-1], 0)) / len(x)
+        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
+        weights = weights - 0.02 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
+    model = toxicity.fit(texts, toxic, base_rate=1 / 3)
+    assert np.allclose(model.scores(texts), 1 / (1 + np.exp(-x @ weights)), atol=0.01)
+    assert (model.scores(texts) >= 0.5).tolist() == (toxic == 1).tolist()
+    monkeypatch.setattr(toxicity, "SAMPLE_NGRAMS", 400)
+    assert (toxicity.fit(texts, toxic, base_rate=1 / 3).scores(texts[:3]) >= 0.5).tolist() == [True, False, False]

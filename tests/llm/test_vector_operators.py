@@ -44,16 +44,16 @@ def test_near_vectors_match_all_pairs(spark, vectors, monkeypatch):
 def test_search_matches_brute_force(spark, vectors, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "SLICE_ROWS", 16)
-    odd = [r for r in ODD if r[0] not in (1_005, 1_006)]
-    table = spark.createDataFrame([*vectors, vectors[3], *odd, (None, [1.0] * 16, 0)], VECTORS).selectExpr("*", "1 as ring", "2 as score")
+    large = [(1_007, [3e6, -40_000.0], 1), (1_010, [-9_000.5, 2.0], 1)]
+    table = spark.createDataFrame([*vectors, vectors[3], *ODD, *large, (None, [1.0] * 16, 0)], VECTORS).selectExpr("*", "1 as ring", "2 as score")
     points = vector_search.quantized(table)
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in
            vector_search.largest_inner_products(points, points.where("vec_id % 10 = 0"), k=5, n_pivots=8, sample_rows=64).collect()}
-    whole = {k: np.floor(256 * np.array(v, dtype=np.float64)).astype(int) for k, v, _ in [*vectors, ODD[1]]}
+    whole = {k: np.floor(256 * np.array(v, dtype=np.float64)).astype(int) for k, v, _ in [*vectors, ODD[1], ODD[5], *large]}
     want = {}
     for q in whole:
         if q % 10 == 0:
-            best = sorted((-int(whole[q] @ v), k) for k, v in whole.items() if k != q)[:5]
+            best = sorted((-int(whole[q] @ v), k) for k, v in whole.items() if k != q and len(v) == len(whole[q]))[:5]
             want |= {(q, rank): (k, -s) for rank, (s, k) in enumerate(best, 1)}
     assert got == want
     few = points.where("vec_id < 3")
