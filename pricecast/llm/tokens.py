@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
 
 KNOWN_WORDS = 1_000_000
+LONG_WORD = 64
 GROUP_CHARS = 500_000
 _NEIGHBOURS = re.compile(r"\s\s")
 _WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -46,7 +47,8 @@ class TextEncoder:
     A byte-level tokenizer never joins a word with what precedes its leading
     space, so a text's ids are those of its words in a row and frequent words
     need encoding only once. Other kinds of tokenizers get whole texts. At most
-    ``KNOWN_WORDS`` words are remembered; later new words are encoded each time.
+    ``KNOWN_WORDS`` words of up to ``LONG_WORD`` characters are remembered; others are
+    encoded each time.
     """
 
     def __init__(self, path: str):
@@ -56,18 +58,23 @@ class TextEncoder:
         self.by_word = (kind["normalizer"] is None and step.get("type") == "ByteLevel"
                         and step.get("use_regex", True) and not step.get("add_prefix_space"))
         self.known: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder()
+        names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
+        #: UTF-8 bytes that each id stands for; byte-level tokens are written with one character a byte.
+        self.lengths = np.array([len(t.encode()) if k in added else len(t) for k, t in enumerate(names)])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow each other in one text, which takes half the time of single texts."""
-        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        starts = np.cumsum([0, *map(len, words)])
-        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
-        return [ids[a:b] for a, b in itertools.pairwise(cuts)]
+        [found] = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        ends = np.cumsum(self.lengths[ids])
+        cuts = 4 * np.searchsorted(ends, np.cumsum([0, *map(len, map(str.encode, words))]), side="right")
+        data = ids.tobytes()
+        return [data[a:b] for a, b in itertools.pairwise(cuts.tolist())]
 
     def _group(self, texts: list[str]) -> Iterator[np.ndarray]:
         if not self.by_word:
@@ -80,15 +87,14 @@ class TextEncoder:
         joined, alone = [], []
         for word in new:
             (alone if word == "" or word[-1].isspace() else joined).append(word)
-        full = len(self.known) >= KNOWN_WORDS
+        passing = new if len(self.known) >= KNOWN_WORDS else [w for w in new if len(w) > LONG_WORD]
         self.known.update(zip(alone, self._encode([_with_space(w) for w in alone])))
         if joined:
             self.known.update(zip(joined, self._encode_words([_with_space(w) for w in joined])))
         for first, words in zip(firsts, split):
             yield np.frombuffer(first + b"".join(map(self.known.__getitem__, words)), dtype="<u4")
-        if full:
-            for word in new:
-                del self.known[word]
+        for word in passing:
+            del self.known[word]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a null text has none."""

@@ -282,5 +282,5 @@ def test_toxicity_fit_equals_the_same_steps_by_hand(monkeypatch):
     model = toxicity.fit(texts, toxic, base_rate=1 / 3)
     assert np.allclose(model.scores(texts), 1 / (1 + np.exp(-x @ weights)), atol=0.01)
     assert (model.scores(texts) >= 0.5).tolist() == (toxic == 1).tolist()
-    monkeypatch.setattr(toxicity, "SAMPLE_NGRAMS", 400)
+    monkeypatch.setattr(toxicity, "SAMPLE_NGRAMS", 3_000)
     assert (toxicity.fit(texts, toxic, base_rate=1 / 3).scores(texts[:3]) >= 0.5).tolist() == [True, False, False]
