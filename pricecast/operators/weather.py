@@ -7,6 +7,7 @@ rows, whose count per station is bounded by the calendar.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -45,36 +46,45 @@ def doy_climatology(daily: DataFrame) -> DataFrame:
     return g.where(F.col("t_norm").isNotNull() | F.col("r_norm").isNotNull())
 
 
-def season_index(daily: DataFrame) -> DataFrame:
+def season_index(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Growing-season counter and cumulative sums within the growing season.
 
     ``season`` counts 1 April and 1 November dates from the first label day
     (odd = growing for series that start in the dormant period); ``cum_t`` and
     ``cum_r`` run from 1 April of the year through the day while growing, else 0.
+    ``by`` names further columns that tell a station's rows apart.
     """
     mon = F.month("ymd")
     growing = mon.between(GROW_FROM, GROW_TO)
     flag = ((F.dayofmonth("ymd") == 1) & ((mon == GROW_FROM) | (mon == GROW_TO + 1))).cast("int")
-    ws = Window.partitionBy("station_id").orderBy("ymd").rowsBetween(Window.unboundedPreceding, 0)
-    wy = (Window.partitionBy("station_id", F.year("ymd")).orderBy("ymd")
+    ws = Window.partitionBy(*by, "station_id").orderBy("ymd").rowsBetween(Window.unboundedPreceding, 0)
+    wy = (Window.partitionBy(*by, "station_id", F.year("ymd")).orderBy("ymd")
           .rowsBetween(Window.unboundedPreceding, 0))
     t = F.when(growing, F.coalesce(F.col("t_mean"), F.lit(0.0))).otherwise(0.0)
     r = F.when(growing, F.coalesce(F.col("r_mean"), F.lit(0.0))).otherwise(0.0)
     return daily.select(
-        "station_id", "ymd",
+        *by, "station_id", "ymd",
         F.sum(flag).over(ws).cast("int").alias("season"),
         growing.alias("growing"),
         F.when(growing, F.sum(t).over(wy)).otherwise(0.0).alias("cum_t"),
         F.when(growing, F.sum(r).over(wy)).otherwise(0.0).alias("cum_r"))
 
 
+def weekly_shifts(n: int) -> list[int]:
+    """The days back that ``n`` weekly lags reach: 1, 8, 15, ... below 7n."""
+    return list(range(1, 7 * n, 7))
+
+
+def with_weekly_lags(index: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add cum_t / cum_r of the day j days earlier for each weekly shift j; ``by`` names columns that tell a station's rows apart."""
+    w = Window.partitionBy(*by, "station_id").orderBy("ymd")
+    return index.select("*", *[F.lag(f"cum_{v}", j).over(w).alias(f"cum_{v}_{j}") for v in ("t", "r") for j in weekly_shifts(n)])
+
+
 def weekly_lags(index: DataFrame, n: int = 4) -> DataFrame:
     """cum_t / cum_r of the day j days earlier for j = 1, 8, 15, ... below 7n."""
-    w = Window.partitionBy("station_id").orderBy("ymd")
-    shifts = list(range(1, 7 * n, 7))
-    exprs = [F.lag("cum_t", j).over(w).alias(f"cum_t_{j}") for j in shifts]
-    exprs += [F.lag("cum_r", j).over(w).alias(f"cum_r_{j}") for j in shifts]
-    return index.select("station_id", "ymd", *exprs)
+    lagged = with_weekly_lags(index, n)
+    return lagged.select("station_id", "ymd", *[c for c in lagged.columns if c not in index.columns])
 
 
 def season_percents(weather_scenarios: DataFrame, scenario_id: int) -> DataFrame:
@@ -111,6 +121,18 @@ def scenario_future(daily: DataFrame, climatology: DataFrame, percents: DataFram
                       (F.col("r_norm") * (F.col("r_pct") / 100.0)).alias("r_mean"))
 
 
+def weather_by_case(known: DataFrame, normals: DataFrame, percents: DataFrame) -> DataFrame:
+    """Daily weather once for each ``weather_case``: what is known, then ``normals`` scaled by the percents of the case.
+
+    ``percents`` has a row for each case and season; it is joined by season, so it must stay a small table.
+    """
+    rows = (known.select("station_id", "ymd", "t_mean", "r_mean", F.lit(False).alias("_made"))
+            .unionByName(normals.withColumn("_made", F.lit(True))))
+    scaled = {v: F.when(F.col("_made"), F.col(v) * (F.col(pct) / 100.0)).otherwise(F.col(v)) for v, pct in (("t_mean", "t_pct"), ("r_mean", "r_pct"))}
+    return (rows.withColumn("season", season_of_month(F.month("ymd"))).join(percents, "season")
+            .select("weather_case", "station_id", "ymd", *[value.alias(v) for v, value in scaled.items()]))
+
+
 def report_counts(weather_obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Landing-feed monitor: reports per station and month, duplicates, sensor codes, late rows."""
     g = weather_obs.groupBy("station_id", F.trunc(F.to_date("utc"), "month").alias("ymd")).agg(

@@ -24,6 +24,22 @@ def monthly_quotes(prices: DataFrame) -> DataFrame:
             .agg(F.min_by("price", F.struct("ymd", "price")).alias("price")))
 
 
+def panel_months(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """Every month from ``first`` to ``last``."""
+    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("ymd"))
+
+
+def panel_prices(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
+    """Prices of every series of all sources on every month from ``first`` to ``last``, gaps filled."""
+    inside = F.trunc("ymd", "month").between(F.lit(first), F.lit(last))
+    return cal.filled_calendar(monthly_quotes(union_price_sources(spark, data_dir).where(inside)), first, last)
+
+
+def panel_rates(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
+    """Median rate of each month quoted from ``first`` to ``last``, labelled with the following one."""
+    return currency.monthly_median(ingest_fx_docs(spark, data_dir).where(F.trunc("date_calendar", "month").between(F.lit(first), F.lit(last))))
+
+
 def planning_panel(spark: SparkSession, data_dir: str, first: date = date(2011, 1, 1), last: date = date(2020, 12, 1),
                    path: str | None = None) -> DataFrame:
     """Every series of all price sources on every month from ``first`` to ``last``, with currency rate and region weather.
@@ -32,12 +48,8 @@ def planning_panel(spark: SparkSession, data_dir: str, first: date = date(2011,
     a price got one. The rate is the median of the month before; a month without one takes
     that of the next month which has one, else the last. Written to ``path`` and read back.
     """
-    months = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("ymd"))
-    inside = F.trunc("ymd", "month").between(F.lit(first), F.lit(last))
-    prices = cal.filled_calendar(monthly_quotes(union_price_sources(spark, data_dir).where(inside)), first, last)
-
-    quoted = ingest_fx_docs(spark, data_dir).where(F.trunc("date_calendar", "month").between(F.lit(first), F.lit(last)))
-    rates = currency.fill_both_ways(currency.monthly_median(quoted), months)
+    prices = panel_prices(spark, data_dir, first, last)
+    rates = currency.fill_both_ways(panel_rates(spark, data_dir, first, last), panel_months(spark, first, last))
     stations = cleaning.clean_stations(read_table(spark, data_dir, "stations")).where(F.col("region").isNotNull())
     reports = all_reports(spark, data_dir).join(stations, "station_id", "left_semi")
     sums = panel.region_month_weather(stations, weather.season_index(weather.daily_weather(reports)))
