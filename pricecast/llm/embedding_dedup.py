@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by random-hyperplane signs and exact cosine."""
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,52 +39,66 @@ def _signatures(vectors: DataFrame, n_tables: int, n_bits: int, seed: int) -> Da
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("first", "copies", "vector")), pa.array(codes, pa.list_(pa.int64()))],
                                              ["first", "copies", "vector", "codes"])
 
-    return vectors.mapInArrow(sign, "first bigint, copies bigint, vector array<double>, codes array<bigint>")
+    numbers = vectors.schema["vector"].dataType.simpleString()
+    return vectors.mapInArrow(sign, f"first bigint, copies bigint, vector {numbers}, codes array<bigint>")
+
+
+def hash_tables(n_vectors: int, threshold: float, bucket_rows: int, missed: float) -> tuple[int, int]:
+    """Number of tables and of bits in each, for buckets of about ``bucket_rows`` evenly spread vectors.
+
+    More vectors get more bits. Each bit parts a pair of cosine c with probability
+    arccos(c)/pi, so more bits need more tables until a pair right at ``threshold`` shares
+    no bucket with probability ``missed`` at most.
+    """
+    n_bits = max(4, math.ceil(math.log2(max(1, n_vectors) / bucket_rows)))
+    together = (1 - math.acos(threshold) / math.pi) ** n_bits
+    return (1 if together == 1 else math.ceil(math.log(missed) / math.log1p(-together))), n_bits
 
 
 def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links within the bucket pieces of one group: for each linked row its root and number of linked vectors.
 
-    A pair that shares buckets of several tables counts in the first of them.
+    All rows are of one table and vector length. A pair that shares buckets of several
+    tables counts in the first of them.
     """
-    out = []
-    for (table, _, left, right), bucket in rows.groupby(["table", "code", "left", "right"], sort=False):
-        if len(bucket) < 2:
-            continue
-        unit = np.stack(bucket["vector"].to_numpy())
-        unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-        codes = np.stack(bucket["codes"].to_numpy())[:, :table]
-        copies = bucket["copies"].to_numpy()
-        block = bucket["block"].to_numpy()
-        one, two = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        links = np.zeros(len(bucket), dtype=np.int64)
-        label = np.arange(len(bucket))
+    keys = ["code", "left", "right"]
+    rows = rows.sort_values(keys, ignore_index=True)
+    unit = np.stack(rows["vector"].to_numpy()).astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    earlier = np.stack(rows["earlier"].to_numpy())
+    first, copies, block, left, right = (rows[c].to_numpy() for c in ("first", "copies", "block", "left", "right"))
+    edges = np.flatnonzero((rows[keys] != rows[keys].shift()).any(axis=1).to_numpy())
+    out = [pd.DataFrame({"a": [], "b": [], "n_links": []}, dtype="int64")]
+    for start, stop in zip(edges, [*edges[1:], len(rows)]):
+        one, two = (start + np.flatnonzero(block[start:stop] == side[start]) for side in (left, right))
+        size = stop - start
+        links = np.zeros(size, dtype=np.int64)
+        label = every = np.arange(size)
         for s in range(0, len(one), 256):
-            own = one[s:s + 256]
-            x, y = np.nonzero(unit[own] @ unit[two].T >= threshold)
-            x, y = own[x], two[y]
-            if left == right:
+            x, y = np.nonzero(unit[one[s:s + 256]] @ unit[two].T >= threshold)
+            x, y = one[s + x], two[y]
+            if left[start] == right[start]:
                 x, y = x[x < y], y[x < y]
-            fresh = ~(codes[x] == codes[y]).any(axis=1)
+            fresh = ~(earlier[x] == earlier[y]).any(axis=1)
             x, y = x[fresh], y[fresh]
             if len(x):
-                links += np.bincount(x, copies[y], len(bucket)).astype(np.int64) + np.bincount(y, copies[x], len(bucket)).astype(np.int64)
-                every = np.arange(len(bucket))
-                label = spanning_labels(np.concatenate([every, x]), np.concatenate([label, y]), len(bucket))
+                links += np.bincount(x - start, copies[y], size).astype(np.int64) + np.bincount(y - start, copies[x], size).astype(np.int64)
+                label = spanning_labels(np.concatenate([every, x - start]), np.concatenate([label, y - start]), size)
         hit = np.flatnonzero(links)
-        first = bucket["first"].to_numpy()
-        out.append(pd.DataFrame({"a": first[hit], "b": first[label[hit]], "n_links": links[hit]}))
-    return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "n_links": []}, dtype="int64")
+        if len(hit):
+            out.append(pd.DataFrame({"a": first[start + hit], "b": first[start + label[hit]], "n_links": links[hit]}))
+    return pd.concat(out)
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, n_tables: int = 20, n_bits: int = 10, seed: int = 0) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, bucket_rows: int = 64, missed: float = 1e-4, seed: int = 0) -> DataFrame:
     """Near-duplicate groups of ``vectors`` (``vec_id``, ``embedding``) by cosine similarity.
 
-    Every vector falls into one bucket per table by the signs of ``n_bits`` random
-    projections; vectors that share a bucket are compared in double precision, and
-    pairs of ``threshold`` or more are links. A pair of cosine c shares some bucket
-    with probability 1 - (1 - (1 - arccos(c)/pi)^n_bits)^n_tables: 0.9998 at 0.95
-    by default, more above. Nothing below the threshold is linked.
+    Every vector falls into one bucket per table by the signs of random projections;
+    vectors that share a bucket are compared in double precision, and pairs of
+    ``threshold`` or more are links. Bits and tables follow the number of vectors (see
+    ``hash_tables``): in a table ten times as large, each one meets about twice as many
+    others. A pair right at the threshold is missed with probability ``missed``, closer
+    ones less often. Nothing below the threshold is linked.
 
     Returns a row per row of ``vectors``: ``vec_id``, ``n_links`` (other vectors
     linked with it), ``component_id`` (smallest vec_id reachable by links) and
@@ -94,25 +109,30 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, n_tables: int = 20
     of different lengths never link; a null vec_id takes part but names no group
     unless all its vectors lack one; other columns are ignored.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.withColumn("vector", F.when(usable("vector"), F.transform("vector", lambda x: x + F.lit(0.0))))
+    number = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>").alias("vector"))
+    rows = rows.withColumn("vector", F.when(usable("vector"), F.transform("vector", lambda x: x + F.lit(0).cast(number))))  # no -0.0
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     same = stage(rows.where("vector is not null").groupBy("vector")
                  .agg(F.min("row").alias("first"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")), "distinct-vectors")
+    n_vectors = same.count()
+    n_tables, n_bits = hash_tables(n_vectors, threshold, bucket_rows, missed)
     signed = stage(_signatures(same.select("first", "copies", "vector"), n_tables, n_bits, seed), "signed-vectors")
 
     bucketed = signed.select("first", F.posexplode("codes").alias("table", "code"))
     crowded = (bucketed.groupBy("table", "code").count().where(F.col("count") > BLOCK_ROWS)
                .select("table", "code", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    n_groups = max(1, signed.count() * n_tables // GROUP_ROWS)
-    placed = (signed.select("*", F.posexplode("codes").alias("table", "code")).join(crowded, ["table", "code"], "left")
+    n_groups = 1 + n_vectors // GROUP_ROWS
+    placed = (signed.select("*", F.posexplode("codes").alias("table", "code"))
+              .withColumn("earlier", F.slice("codes", 1, F.col("table"))).drop("codes").join(crowded, ["table", "code"], "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-              .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("table", "code"), F.lit(n_groups)))
-                          .otherwise(F.xxhash64("table", "code", "left", "right"))))
-    links = stage(placed.groupBy("group").applyInPandas(lambda rows: _compare(rows, threshold), "a bigint, b bigint, n_links bigint"), "vector-links")
+              .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("code"), F.lit(n_groups)))
+                          .otherwise(F.xxhash64("code", "left", "right")))
+              .withColumn("length", F.size("vector")))
+    links = stage(placed.groupBy("table", "length", "group").applyInPandas(lambda rows: _compare(rows, threshold), "a bigint, b bigint, n_links bigint"), "vector-links")
 
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("other_links"))

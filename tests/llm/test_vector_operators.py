@@ -41,6 +41,29 @@ def test_near_vectors_match_all_pairs(spark, vectors, monkeypatch):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket_rows", [64, 2])
+def test_pairs_right_above_the_threshold_are_found(spark, bucket_rows):
+    rng = np.random.default_rng(6)
+    x, y = rng.standard_normal((2, 3_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.955, (3_000, 1))
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine ** 2) * y])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(both)], "vec_id bigint, embedding array<double>")
+    found = embedding_dedup.near_vectors(table, bucket_rows=bucket_rows).where("n_links = 1 and component_id = vec_id % 3000").count()
+    assert found >= 0.999 * 6_000
+
+
+def test_comparisons_grow_far_slower_than_the_table():
+    met = []
+    for n in (10_000, 100_000, 1_000_000):
+        n_tables, n_bits = embedding_dedup.hash_tables(n, 0.95, 64, 1e-4)
+        met.append(n_tables * n / 2 ** n_bits)
+    assert met[1] < 2 * met[0] and met[2] < 2 * met[1]
+    assert embedding_dedup.hash_tables(0, 1.0, 64, 1e-4) == (1, 4)
+
+
 def test_search_matches_brute_force(spark, vectors, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "SLICE_ROWS", 16)
