@@ -1,16 +1,17 @@
 """Streams of landed rows folded into clean tables with Structured Streaming.
 
-Each micro-batch is merged with ``foreachBatch``: the batch is upserted into a
-keyed store (only the partitions it touches are rewritten), then the derived
-rows of the touched months are recomputed from the store. Winners are chosen
-by a total order, so replaying a batch after a failure or restart leaves the
-same tables, and the stream's checkpoint makes sure no batch is lost.
+Each micro-batch is merged with ``foreachBatch``. Prices are added to the history
+as a landing named after the batch. Weather is upserted into a keyed store (only
+the partitions it touches are rewritten), then the derived rows of the touched
+months are recomputed from the store. Winners are chosen by a total order, so
+replaying a batch after a failure or restart leaves the same tables, and the
+stream's checkpoint makes sure no batch is lost.
 """
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricecast.functions.text import clean_name
+from pricecast.plans.histories import compact_prices, merge_prices, read_prices
 from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
 from pricecast.plans.weather import CLEAN_WEATHER_CTE
 from pricecast.session import new_run_dir, path_exists
@@ -18,6 +19,7 @@ from pricecast.sinks.tables import upsert
 from pricecast.sources.tables import as_utc_timestamps
 
 SENSOR_CODE = 999.9
+COMPACT_EVERY = 50
 
 
 def landed_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -86,32 +88,27 @@ def weather_monthly_incremental(spark: SparkSession, data_dir: str, out_dir: str
                                               "t_mean", "r_sum", "reports")
 
 
-def price_history_batch(spark: SparkSession, batch: DataFrame, history_path: str) -> None:
-    """Upsert one batch of landed prices into the history keyed by trimmed series, month and feed."""
-    rows = batch.select(clean_name("region").alias("region"), clean_name("product").alias("product"),
-                        F.to_date("ymd").alias("ymd"), "type_price", "price", "loaded_at",
-                        F.year("ymd").alias("year"))
-    upsert(spark, rows, history_path, ["year", "region", "product", "ymd", "type_price"],
-           ["loaded_at", "price"], ["year"])
-
-
 def price_history_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               max_files: int | None = None) -> DataFrame:
-    """Clean price history maintained from the landed price stream (0 read as not observed)."""
+    """Clean price history maintained from the landed price stream (0 read as not observed).
+
+    A batch adds its own rows to the history and rewrites none. Every ``COMPACT_EVERY``
+    batches they are joined, so reads don't slow down as batches pile up.
+    """
     out = out_dir or new_run_dir(spark, "price-history")
     hist = f"{out}/history"
 
-    def fold(batch, _epoch):
+    def fold(batch, epoch):
         if not batch.isEmpty():
-            price_history_batch(spark, batch, hist)
+            merge_prices(batch, hist, f"batch-{epoch}")
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1 and path_exists(spark, hist):
+            compact_prices(spark, hist)
 
     _run(landed_stream(spark, data_dir, "price_obs", max_files), fold, f"{out}/checkpoint")
     if not path_exists(spark, hist):
         return spark.createDataFrame(
             [], "region string, product string, ymd date, type_price string, price double, loaded_at timestamp")
-    h = spark.read.parquet(hist)
-    return h.select("region", "product", F.col("ymd").cast("date").alias("ymd"), "type_price",
-                    F.when(F.col("price") != 0, F.col("price")).alias("price"), "loaded_at")
+    return read_prices(spark, hist).drop("observations")
 
 
 # Reference SQL (DuckDB): the batch results the streams must end with.

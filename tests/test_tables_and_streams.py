@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricecast.plans import analysis, ingest, prices, sarima
@@ -127,7 +128,9 @@ def test_weather_stream_late_rows_and_restart(spark, small_dir, tmp_path):
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
-def test_price_stream_revisions_over_batches(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [50, 2])
+def test_price_stream_revisions_over_batches(spark, small_dir, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", compact_every)
     import pyarrow.parquet as pq
     land = tmp_path / "landing"
     land.mkdir()
