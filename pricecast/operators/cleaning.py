@@ -29,7 +29,7 @@ def clean_price_rows(price_obs: DataFrame) -> DataFrame:
         F.struct(F.col("region").alias("r"), F.col("product").alias("p"), "price", "loaded_at").alias("raw"))
     agg = landed.groupBy("region", "product", "ymd", "type_price").agg(
         F.max_by(F.struct("price", "loaded_at"), F.struct("loaded_at", "price")).alias("w"),
-        F.size(F.collect_set("raw")).cast("bigint").alias("observations"))
+        F.count_distinct("raw").alias("observations"))
     return agg.select(
         "region", "product", "ymd", "type_price",
         F.when(F.col("w.price") != 0, F.col("w.price")).alias("price"),
