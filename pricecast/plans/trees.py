@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pricecast.operators.partitioning import spread_groups, stable_order
 from pricecast.functions import metrics as M
 from pricecast.functions.dates import add_periods
+from pricecast.functions.transforms import boxcox
 from pricecast.operators import calendar as cal
 from pricecast.operators import cleaning, currency, features, panel, weather
 from pricecast.operators.boosting import SeriesBooster, fill_missing
 from pricecast.operators.panel import TreeSettings
+from pricecast.operators.trend import polynomial_trends
 from pricecast.plans.analysis import detrended_rows
 from pricecast.session import materialize, new_run_dir
 from pricecast.sinks.outputs import write_forecast_run
@@ -315,6 +317,15 @@ SETTING_GRID_FX = {"lag": [3, 5, 7, 9], "lag_v": [0, 1, 2, 3], "lag_s": [0, 12],
 SETTING_GRID_NO_FX = {"lag": [3, 5, 7, 9], "lag_s": [0, 12], "AvPr": [2, 4, 6]}
 
 
+def _detrended_by_training(frame: DataFrame, st: TreeSettings, h: int) -> DataFrame:
+    """``frame`` with targets that leave out a trend fitted on all but the last ``h`` targets of each series."""
+    newest = Window.partitionBy(*S).orderBy(F.desc("ymd"))
+    rows = frame.withColumns({"_y": boxcox("price", st.lmbda), "_from_end": F.count("target").over(newest)})
+    rows = polynomial_trends(rows, "_y", st.trend, F.col("_y").isNotNull() & (F.col("_from_end") > h))
+    target = F.when(F.col("_y").isNotNull(), F.col("_y") - F.col(f"trend_{st.trend}")).otherwise(F.col("target"))
+    return rows.withColumn("target", target).select(frame.columns)
+
+
 def feature_setting_search(spark: SparkSession, data_dir: str, h: int = 12, depth: int = 7,
                            rounds: int = 10, eta: float = 0.3, chunks: int = 8) -> DataFrame:
     """Best lag / rate-lag / seasonal-lag / rolling-window setting per series, with and without rates.
@@ -322,10 +333,11 @@ def feature_setting_search(spark: SparkSession, data_dir: str, h: int = 12, dept
     A superset feature table is built once in Spark; each series then tries
     every setting as a column subset, trains on all but its last ``h``
     observed rows and scores guarded MAPE of the detrended target on them.
+    The trend comes from the training rows too.
     """
     price_obs = read_table(spark, data_dir, "price_obs")
     st = TreeSettings(trend=2)
-    frame = panel.history_frame(price_obs, st, min_months=0)
+    frame = _detrended_by_training(panel.history_frame(price_obs, st, min_months=0), st, h)
     rates = currency.monthly_median(read_table(spark, data_dir, "fx_rates"))
     # one USD rate per calendar month: bounded by the span of the calendar, not by the data volume
     f = frame.join(F.broadcast(rates.select("ymd", F.col("value_val").alias("ValueVal"))), "ymd", "left")
