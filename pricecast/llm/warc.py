@@ -31,7 +31,7 @@ def train_dictionary(samples: list[bytes], size: int = 65_536) -> bytes:
 def archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
     """File content: a skippable frame with the dictionary, then one frame per record.
 
-    The dictionary comes from the first ``SAMPLE_BYTES`` of records.
+    The dictionary comes from the first ``SAMPLE_BYTES`` of records, up to 100,000 bytes of each.
     """
     waiting, size = [], 0
     for record in records:

@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import Counter, defaultdict
 from itertools import batched
 
@@ -57,7 +58,7 @@ def _grow(nodes: list[str]) -> tuple[str, list[list[str]]]:
     return nodes[0], paths
 
 
-def _manifest(rows: list) -> Counter:
+def _manifest(rows: list, drilled=lambda doc_id: doc_id % 2) -> Counter:
     by_source = defaultdict(list)
     for r in rows:
         by_source[r.source].append(r)
@@ -72,7 +73,7 @@ def _manifest(rows: list) -> Counter:
         own, subroot, paths = trees[s]
         for r, path in zip(own, paths):
             small = None if r.text is None else "".join(c.lower() if "A" <= c <= "Z" else c for c in r.text)
-            folded = _leaf(r, small if r.doc_id is not None and r.doc_id % 2 else r.text)
+            folded = _leaf(r, small if r.doc_id is not None and drilled(r.doc_id) else r.text)
             for left, right in [*path, *up]:
                 folded = _hash(*left, folded, *right)
             proof = _hash(*[h for left, right in [*path, *up] for h in (*left, *right)])
@@ -126,6 +127,16 @@ def test_divergence_equals_exact_counts(docs, monkeypatch, min_docs):
     assert set(got) == _divergence(docs.collect(), min_docs, 3)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_audit_jobs_on_landed_documents(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{data_dir}/documents.parquet").collect()
+    proofs = queries.document_proofs(spark, data_dir).collect()
+    assert Counter(map(tuple, proofs)) == _manifest(rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    shown = list(map(tuple, queries.diverging_sources(spark, data_dir).collect()))
+    assert len(shown) == len(set(shown)) and set(shown) == _divergence(rows, 10, 10)
+
+
 def test_divergence_of_no_documents(docs):
     assert divergence.source_divergence(docs.where("false")).count() == 0
 

@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -109,6 +110,25 @@ def test_mixing_draws_poisson_counts(spark, crowded, none):
     assert big[0] == 0 and abs(big[900] - 0.5) < 0.02 and abs(big[-1] - 1) < 1e-9
 
 
+def test_mixing_inverts_the_distribution_for_every_document(spark, crowded):
+    rows = crowded.selectExpr("*", "shiftrightunsigned(xxhash64(7, doc_id, text), 11) as bits").collect()
+    weights = {"s0": 1, "s1": 4, "s2": 2}
+    chars = Counter()
+    for r in rows:
+        chars[r.source] += len(r.text or "") + 1
+    want = Counter()
+    for r in rows:
+        rate = weights.get(r.source, 0) / sum(w for s, w in weights.items() if s in chars) * sum(chars.values()) / chars[r.source]
+        copies, chance = 0, math.exp(-rate)
+        total = chance
+        while rate and total <= r.bits * 2.0 ** -53:
+            copies += 1
+            chance *= rate / copies
+            total += chance
+        want[r.doc_id, r.text] += copies
+    assert Counter((r.doc_id, r.text) for r in mixing.mix_sources(crowded, weights, seed=7).collect()) == +want
+
+
 def _groups(prints: list[int], radius: int) -> list[int]:
     group = list(range(len(prints)))
     for a in range(len(prints)):
