@@ -8,9 +8,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricecast.operators import arima_core as core
-from pricecast.plans import sarima
+from pricecast.plans import model_choice, sarima
+from pricecast.sources.tables import read_table
 
 ORDER = {"p": 4, "d": 1, "q": 0, "sp": 2, "sd": 1, "sq": 0, "ss": 12}
 REGIONS = {"Region A": 24, "Region B": 36, "Region C": 54}  # months of each series
@@ -52,3 +54,12 @@ def test_rate_lags_of_a_short_series(spark, short_dir):
     rows = sarima.exog_lag_scan(spark, short_dir).where("region = 'Region C'").collect()
     assert sorted(r["lag"] for r in rows) == list(range(19))
     assert all(r["ok"] and r["mape"] is not None for r in rows)
+
+
+def test_every_stored_order_model_of_a_short_series(spark, short_dir):
+    known = read_table(spark, short_dir, "price_obs").where("region = 'Region A'").select(*model_choice.S, F.to_date("ymd").alias("ymd"), "price")
+    orders = model_choice.first_orders(read_table(spark, short_dir, "sarima_orders"))
+    rates = read_table(spark, short_dir, "fx_rates").select(F.to_date(F.trunc("date_calendar", "month")).alias("ymd"), "value_val")
+    rows = model_choice._stored_order_models(model_choice._with_future(known), orders, rates).collect()
+    for model in ("sarima", "sarimax"):
+        assert sorted(r["step"] for r in rows if r["model"] == model and np.isfinite(r["forecast"])) == list(range(1, 13))
