@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.operators import arima_core as core
-from pricecast.plans import model_choice, sarima
+from pricecast.plans import model_choice, sarima, series_models
 from pricecast.sources.tables import read_table
 
 ORDER = {"p": 4, "d": 1, "q": 0, "sp": 2, "sd": 1, "sq": 0, "ss": 12}
@@ -63,3 +63,9 @@ def test_every_stored_order_model_of_a_short_series(spark, short_dir):
     rows = model_choice._stored_order_models(model_choice._with_future(known), orders, rates).collect()
     for model in ("sarima", "sarimax"):
         assert sorted(r["step"] for r in rows if r["model"] == model and np.isfinite(r["forecast"])) == list(range(1, 13))
+
+
+def test_hybrid_of_a_short_series(spark, short_dir):
+    rows = {r["region"]: r for r in series_models.hybrid_forecast(spark, short_dir).collect()}
+    assert set(rows) == set(REGIONS)
+    assert all(np.isfinite([r["mape_sarimax"], r["mape_hybrid"]]).all() for r in rows.values())
