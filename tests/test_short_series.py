@@ -69,3 +69,8 @@ def test_hybrid_of_a_short_series(spark, short_dir):
     rows = {r["region"]: r for r in series_models.hybrid_forecast(spark, short_dir).collect()}
     assert set(rows) == set(REGIONS)
     assert all(np.isfinite([r["mape_sarimax"], r["mape_hybrid"]]).all() for r in rows.values())
+
+
+def test_back_test_of_a_short_series(spark, short_dir):
+    rows = sarima.sarima_in_sample(spark, short_dir).where("region = 'Region B' and segment = 'test'").collect()
+    assert len(rows) == 12 and all(r["fitted"] is not None for r in rows)
