@@ -79,3 +79,8 @@ def test_back_test_of_a_short_series(spark, short_dir):
 def test_forecast_run_of_a_short_series(spark, short_dir):
     rows = sarima.sarima_forecast_run(spark, short_dir).where("region = 'Region A' and ymd_number > 0").collect()
     assert len(rows) == 12 and all(r["mean"] is not None for r in rows)
+
+
+def test_back_test_with_rates_of_a_short_series(spark, short_dir):
+    rows = sarima.sarimax_fx(spark, short_dir).where("region = 'Region B' and segment = 'test'").collect()
+    assert len(rows) == 12 and all(r["fitted"] is not None for r in rows)
