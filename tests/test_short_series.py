@@ -84,3 +84,8 @@ def test_forecast_run_of_a_short_series(spark, short_dir):
 def test_back_test_with_rates_of_a_short_series(spark, short_dir):
     rows = sarima.sarimax_fx(spark, short_dir).where("region = 'Region B' and segment = 'test'").collect()
     assert len(rows) == 12 and all(r["fitted"] is not None for r in rows)
+
+
+def test_band_of_a_short_series(spark, short_dir):
+    rows = sarima.sarima_forecast_band(spark, short_dir).where("region = 'Region A'").collect()
+    assert sorted(r["h"] for r in rows) == list(range(1, 13))
