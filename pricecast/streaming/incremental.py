@@ -25,15 +25,14 @@ COMPACT_EVERY = 50
 def landed_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Rows of a landed table as a file stream (new files are picked up as they land).
 
-    Every file in ``data_dir`` whose name starts with the table name belongs to
-    the table; the schema is read from the files already there.
+    Every file or dataset folder in ``data_dir`` whose name starts with the table name
+    belongs to the table; the schema is read from the files already there.
     """
-    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir).schema
-    r = (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-         .option("latestFirst", "false"))
+    files = f"{data_dir.rstrip('/')}/{table}*.parquet"
+    r = spark.readStream.schema(spark.read.parquet(files).schema).option("latestFirst", "false")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return as_utc_timestamps(r.parquet(data_dir))
+    return as_utc_timestamps(r.parquet(files))
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:

@@ -181,3 +181,11 @@ def test_suspect_prices_go_to_quarantine(spark, small_dir, tmp_path):
     write_screened(screened, history, quarantine)
     kept, suspects = spark.read.parquet(history).count(), spark.read.parquet(quarantine).count()
     assert suspects == screened.where("suspect").count() and kept + suspects == screened.count()
+
+
+def test_price_stream_reads_a_dataset_folder(spark, small_dir, tmp_path):
+    land = str(tmp_path / "land")
+    spark.read.parquet(f"{small_dir}/price_obs.parquet").repartition(3).write.parquet(f"{land}/price_obs.parquet")
+    got = incremental.price_history_incremental(spark, land, str(tmp_path / "out"))
+    batch = prices.clean_price_history(spark, small_dir).select(*KEYS, "price", "loaded_at")
+    assert_same_rows(got.toPandas(), batch.toPandas())
