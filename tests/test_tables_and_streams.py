@@ -189,3 +189,11 @@ def test_price_stream_reads_a_dataset_folder(spark, small_dir, tmp_path):
     got = incremental.price_history_incremental(spark, land, str(tmp_path / "out"))
     batch = prices.clean_price_history(spark, small_dir).select(*KEYS, "price", "loaded_at")
     assert_same_rows(got.toPandas(), batch.toPandas())
+
+
+def test_weather_stream_reads_a_dataset_folder(spark, small_dir, tmp_path):
+    land = str(tmp_path / "land")
+    spark.read.parquet(f"{small_dir}/weather_obs.parquet").repartition(3).write.parquet(f"{land}/weather_obs.parquet")
+    got = incremental.weather_monthly_incremental(spark, land, str(tmp_path / "folder"))
+    whole = incremental.weather_monthly_incremental(spark, small_dir, str(tmp_path / "file"))
+    assert_same_rows(got.toPandas(), whole.toPandas())
