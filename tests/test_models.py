@@ -5,13 +5,15 @@ All series in this file are made up for the test (seeded random draws).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from pricecast.operators import arima_core as core
-from pricecast.operators import correlation, trend
+from pricecast.operators import correlation, order_grid, trend
 from pricecast.operators.boosting import SeriesBooster, cv_rounds, fill_missing
 from pricecast.operators.calendar import monthly_spine
 from pricecast.operators.linear import fit_predict
@@ -249,3 +251,26 @@ def test_trend_degrees_equal_a_stable_solver(spark, small_dir):
             assert np.isclose(row["mape"], best[degree], rtol=1e-6)
         assert [d for d in range(1, 6) if (*key, d) in got.index and got.loc[(*key, d)]["best"]] == ([min(best, key=best.get)] if best else [])
     assert n_rows == len(got) > 0
+
+
+def test_order_grid_finds_what_single_fits_find():
+    rng = np.random.default_rng(8)
+    series = [20 + 0.05 * np.arange(n) + 0.3 * rng.normal(size=n).cumsum() + k % 2 * np.sin(np.arange(n) * np.pi / 6)
+              for k, n in enumerate((84, 60, 84, 40, 20, 3))] + [np.full(84, 3.0), 3 + 0.1 * np.arange(84.0)]
+    cells = [(*c[:6], 12 * c[6]) for c in itertools.product(range(4), range(3), range(3), range(3), range(2), range(2), range(2))]
+    for y, found in zip(series, order_grid.best_orders(series, cells, 14)):
+        fits = [(i, core.fit(y, c, recursive=False, score_from=14)) for i, c in enumerate(cells)]
+        fits = [(i, f) for i, f in fits if f.ok]
+        assert (found["cells_ok"], found["cells_failed"]) == (len(fits), len(cells) - len(fits))
+        assert found["best"] == {c: min((getattr(f, c), i) for i, f in fits) for c in order_grid.CRITERIA if fits}
+
+
+def test_order_grid_is_much_faster_than_single_fits():
+    y = 20 + np.random.default_rng(9).normal(size=84).cumsum()
+    cells = [(*c, 12) for c in itertools.product(range(5), range(3), range(4), range(4), range(2), range(2))]
+    start = time.process_time()
+    order_grid.best_orders([y] * 64, cells, 14)
+    middle = time.process_time()
+    for c in cells:
+        core.fit(y, c, recursive=False, score_from=14)
+    assert middle - start < 16 * (time.process_time() - middle)
