@@ -8,6 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pricecast.operators.arima_core import fit
+from pricecast.operators.cleaning import observed_prices
+from pricecast.operators.sarima import boxcox_np, series_arrays
 from pricecast.plans import analysis, evaluation, prices, sarima, series_models, trees
 from pricecast.sinks.outputs import append_orders
 from pricecast.sources.tables import read_table
@@ -157,3 +160,14 @@ def test_variant_errors_ignore_holdout_prices_in_training(spark, small_dir):
     pd.testing.assert_frame_equal(*frames)
     compared = trees.fx_variant_compare(spark, small_dir).collect()
     assert compared and all(r["months"] == 12 and r["mape"] >= 0 for r in compared)
+
+
+def test_bounded_search_finds_the_least_criterion_of_single_fits(spark, small_dir):
+    cells = [(p, d, q, sp, 0, 0, 12 * sp) for p in range(3) for d in range(2) for q in range(2) for sp in range(2)]
+    want = {}
+    for r in series_arrays(observed_prices(read_table(spark, small_dir, "price_obs"))).collect():
+        fits = [fit(boxcox_np(r["prices"], 0.5), c, recursive=False, score_from=1) for c in cells]
+        if any(f.ok for f in fits):
+            want[tuple(r[c] for c in S)] = min((f.aic, c) for f, c in zip(fits, cells) if f.ok)[1]
+    found = sarima.order_search_bounded(spark, small_dir, bounds=(3, 2, 2, 2, 1, 1, 2)).where("criterion = 'aic'").collect()
+    assert {tuple(r[c] for c in S): tuple(r[c] for c in sarima.ORDER_COLS) for r in found} == want
