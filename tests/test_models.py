@@ -14,7 +14,7 @@ import pytest
 
 from pricecast.operators import arima_core as core
 from pricecast.operators import correlation, order_grid, trend
-from pricecast.operators.boosting import SeriesBooster, cv_rounds, fill_missing
+from pricecast.operators.boosting import SeriesBooster, cv_rounds, fill_missing, subset_forecasts
 from pricecast.operators.calendar import monthly_spine
 from pricecast.operators.linear import fit_predict
 
@@ -274,3 +274,16 @@ def test_order_grid_is_much_faster_than_single_fits():
     for c in cells:
         core.fit(y, c, recursive=False, score_from=14)
     assert middle - start < 16 * (time.process_time() - middle)
+
+
+@pytest.mark.parametrize("digits", [0, 3])
+def test_trees_for_many_column_subsets_equal_single_fits(digits):
+    """Also where values repeat, gains tie or a column is mostly missing."""
+    rng = np.random.default_rng(5)
+    X, y = rng.normal(size=(70, 9)).cumsum(axis=0).round(digits), rng.normal(size=58).cumsum().round(digits)
+    X[:40, 3] = -999.0
+    subsets = [[0, 4], [2, 1, 3, 8], [5], [0, 1, 2, 3, 4, 5, 6, 7, 8], [7, 3]]
+    found = subset_forecasts(X[:58], y, X[58:], subsets, depth=7, rounds=10)
+    for columns, forecast in zip(subsets, found, strict=True):
+        alone = SeriesBooster(7, 10).fit(X[:58, columns], y).predict(X[58:, columns])
+        np.testing.assert_array_equal(forecast, alone)
