@@ -67,11 +67,11 @@ def price_history_table(spark: SparkSession, data_dir: str, path: str | None = N
 
 def _current_weather(rows: DataFrame) -> DataFrame:
     """One report per station and time: observations before pages, then the latest landing or page, then the larger values."""
-    values = ["t", "r", "s", "loaded_at", "page_id", "pos"]
-    order = F.struct("loaded_at", "page_id", -F.col("pos"), "t", "r", "s")
-    g = rows.groupBy("station_id", "utc").agg(F.max_by(F.struct(*values), order).alias("w"))
+    # the order holds every value, so each row travels once
+    order = F.struct("loaded_at", "page_id", (-F.col("pos")).alias("before"), "t", "r", "s")
+    g = rows.groupBy("station_id", "utc").agg(F.max(order).alias("w"))
     group = F.pmod(F.crc32(F.col("station_id").cast("binary")), F.lit(STATION_GROUPS)).cast("int")
-    return g.select("station_id", "utc", *[f"w.{v}" for v in values], F.year("utc").alias("year"), group.alias("station_group"))
+    return g.select("station_id", "utc", "w.t", "w.r", "w.s", "w.loaded_at", "w.page_id", (-F.col("w.before")).alias("pos"), F.year("utc").alias("year"), group.alias("station_group"))
 
 
 def _read_as_reports(rows: DataFrame) -> DataFrame:

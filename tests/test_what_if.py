@@ -42,3 +42,16 @@ def test_silent_scenarios_give_the_base_and_others_change_no_row(spark, small_di
     assert (both.loc[both["fx_id"] == 2, "change"] != 0).any()
     written = spark.read.parquet(str(tmp_path)).where("date_predict is not null and comment_text like '%weeks:4%'")
     assert {r.run_id: r["count"] for r in written.groupBy("run_id").count().collect()} == {"a": len(alone), "b": len(both)}
+
+
+def test_days_are_dealt_by_station_before_they_multiply(spark):
+    from pricecast.operators import weather
+    days = spark.range(400).selectExpr("concat('s', id % 3) AS station_id", "date_add(DATE'2019-01-01', int(id div 3)) AS ymd",
+                                       "double(id) AS t_mean", "1.0D AS r_mean")
+    percents = spark.createDataFrame([(case, season, 100.0, 50.0) for case in "ab" for season in ("winter", "spring", "summer", "autumn")],
+                                     "weather_case string, season string, t_pct double, r_pct double")
+    daily = weather.weather_by_case(days, days.withColumn("ymd", F.add_months("ymd", 12)), percents)
+    lagged = weather.with_weekly_lags(weather.season_index(daily, ["weather_case"]), 2, ["weather_case"])
+    plan = lagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(station_id" in plan
+    assert lagged.count() == 1600
