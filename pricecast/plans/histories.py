@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricecast.functions.text import clean_name
-from pricecast.operators.cleaning import SENSOR_CODE
+from pricecast.operators.cleaning import SENSOR_CODE, dealt_by_day, report_keys
 from pricecast.plans.ingest import INGEST_WEATHER_PAGES_SQL
 from pricecast.plans.prices import CLEAN_PRICE_ROWS_CTE
 from pricecast.session import materialize, new_run_dir
@@ -69,14 +69,16 @@ def _current_weather(rows: DataFrame) -> DataFrame:
     """One report per station and time: observations before pages, then the latest landing or page, then the larger values."""
     # the order holds every value, so each row travels once
     order = F.struct("loaded_at", "page_id", (-F.col("pos")).alias("before"), "t", "r", "s")
-    g = rows.groupBy("station_id", "utc").agg(F.max(order).alias("w"))
+    keys = report_keys(rows)
+    g = rows.groupBy(*keys).agg(F.max(order).alias("w"))
     group = F.pmod(F.crc32(F.col("station_id").cast("binary")), F.lit(STATION_GROUPS)).cast("int")
-    return g.select("station_id", "utc", "w.t", "w.r", "w.s", "w.loaded_at", "w.page_id", (-F.col("w.before")).alias("pos"), F.year("utc").alias("year"), group.alias("station_group"))
+    return g.select("station_id", "utc", "w.t", "w.r", "w.s", "w.loaded_at", "w.page_id", (-F.col("w.before")).alias("pos"), F.year("utc").alias("year"), group.alias("station_group"), *keys[2:])
 
 
 def _read_as_reports(rows: DataFrame) -> DataFrame:
     """Published columns of the weather history; a sensor code is no temperature."""
-    return _current_weather(rows).select("station_id", "utc", F.when(F.col("t") != SENSOR_CODE, F.col("t")).alias("t"), "r", "s", "loaded_at", "page_id")
+    t = F.when(F.col("t") != SENSOR_CODE, F.col("t")).alias("t")
+    return _current_weather(rows).select("station_id", "utc", t, "r", "s", "loaded_at", "page_id", *report_keys(rows)[2:])
 
 
 def _obs_rows(weather_obs: DataFrame) -> DataFrame:
@@ -88,9 +90,9 @@ def _page_rows(pairs: DataFrame) -> DataFrame:
 
 
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the weather history straight from the landed observations and archive pages."""
+    """The rows of the weather history straight from the landed observations and archive pages, dealt by ``day``."""
     pairs = feeds.page_rows(read_table(spark, data_dir, "weather_pages"))
-    return _read_as_reports(_obs_rows(read_table(spark, data_dir, "weather_obs")).unionByName(_page_rows(pairs)))
+    return _read_as_reports(dealt_by_day(_obs_rows(read_table(spark, data_dir, "weather_obs")).unionByName(_page_rows(pairs))))
 
 
 def merge_weather_obs(weather_obs: DataFrame, path: str, landing: str) -> None:

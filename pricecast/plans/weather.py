@@ -23,7 +23,7 @@ def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark, data_dir):
-    return weather.daily_weather(cleaning.clean_weather_obs(read_table(spark, data_dir, "weather_obs")))
+    return weather.daily_weather(cleaning.clean_weather_obs(cleaning.dealt_by_day(read_table(spark, data_dir, "weather_obs"))))
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def price_weather_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     st = (cleaning.clean_stations(read_table(spark, data_dir, "stations"))
           .where(F.col("region").isNotNull()).select("region", "station_id"))
     reports = read_table(spark, data_dir, "weather_obs").join(st, "station_id", "left_semi")
-    daily = weather.daily_weather(cleaning.clean_weather_obs(reports))
+    daily = weather.daily_weather(cleaning.clean_weather_obs(cleaning.dealt_by_day(reports)))
     # prices are monthly and dated on the first of their month
     idx = weather.season_index(daily).where(F.dayofmonth("ymd") == 1).select("station_id", "ymd", "cum_t", "cum_r")
     out = prices.join(st, "region", "left").join(idx, ["station_id", "ymd"], "left")

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricecast.operators import cleaning, panel
+from pricecast.operators import cleaning, panel, weather
 from pricecast.operators.panel import TreeSettings
 from pricecast.plans import currency, trees
 from pricecast.sources.tables import read_table
@@ -95,3 +95,29 @@ def test_setting_search_keeps_the_scored_year_out_of_the_trend(spark, small_dir)
     same = np.isclose(plain["target"], changed["target"], equal_nan=True)
     later = plain["target"].notna()[::-1].groupby([plain[c] for c in S]).cumsum()[::-1] <= 12
     assert same[~later].all() and not same[later & plain["price"].notna()].any()
+
+
+def test_reports_dealt_by_day_are_shuffled_once_and_give_the_same_days(spark):
+    # made-up reports: one landed again, one landed twice at once, a sensor code, a day without reports
+    rows = [("a", "2020-05-01 00:00", 5.0, 1.0, "2020-05-02"), ("a", "2020-05-01 00:00", 7.0, None, "2020-05-03"),
+            ("a", "2020-05-01 12:00", 9.0, 2.0, "2020-05-02"), ("a", "2020-05-01 12:00", 11.0, 0.5, "2020-05-02"),
+            ("a", "2020-05-03 23:59", 999.9, 3.0, "2020-05-04"), ("b", "2020-05-01 06:00", None, None, "2020-05-02")]
+    obs = spark.createDataFrame(rows, "station_id string, utc string, t double, r double, loaded_at string").selectExpr(
+        "station_id", "timestamp(utc) as utc", "t", "r", "0D as s", "timestamp(loaded_at) as loaded_at")
+    days = weather.daily_weather(cleaning.clean_weather_obs(cleaning.dealt_by_day(obs)))
+    got = {(r.station_id, str(r.ymd)): (r.t_mean, r.r_mean, r.reports) for r in days.collect()}
+    assert got == {("a", "2020-05-02"): (9.0, 0.5, 2), ("a", "2020-05-03"): (None, None, 0), ("a", "2020-05-04"): (None, 3.0, 1),
+                   ("b", "2020-05-02"): (None, None, 1)}
+    assert sorted(days.collect()) == sorted(weather.daily_weather(cleaning.clean_weather_obs(obs)).collect())
+    plan = days._jdf.queryExecution().sparkPlan().toString() + days._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2  # by station and day, then by station for the calendar
+
+
+def test_training_sorts_its_rows_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(panel, "estimator", lambda st: type("Fit", (), {"fit": lambda self, rows: kept.append((rows.is_cached, rows.count()))})())
+    st = TreeSettings(use_fx=False, use_weather=False)
+    frame = spark.range(3).selectExpr("'r' as region", "'p' as product", "'x' as type_price", "date_add(date'2020-01-01', int(id)) as ymd",
+                                      "if(id = 0, null, 1D) as target", *[f"0D as {c}" for c in panel.feature_columns(st)])
+    panel.fit_panel(frame, st)
+    assert kept == [(True, 2)]
